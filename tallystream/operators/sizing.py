@@ -1,0 +1,13 @@
+"""Size checks that decide whether a join side may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Rows of a change set that are broadcast to every task instead of shuffling the table.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting just past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
