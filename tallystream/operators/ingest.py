@@ -33,10 +33,15 @@ def decode_payloads(messages: DataFrame, data: str = "data", out: str = "payload
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``user_id``, ``event_type``, ``ts_ms``, ``valid`` and ``reason`` from ``payload``.
 
-    The body is parsed once into a helper column that is dropped again.
+    The body is parsed once, in a projection, and the fields come out of a one-row
+    generator (``inline``) over that parse. A filter on the fields cannot be pushed below
+    a generator, so the optimizer cannot copy the parse into each predicate that reads it.
     """
     parsed = df.withColumn("_body", parse_body(F.col(payload)))
-    return parsed.withColumns(body_fields(F.col("_body"), F.col(payload))).drop("_body")
+    fields = body_fields(F.col("_body"), F.col(payload))
+    keep = [c for c in df.columns if c not in fields]
+    one_row = F.inline(F.array(F.struct(*[col.alias(name) for name, col in fields.items()])))
+    return parsed.select(*keep, one_row)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -45,8 +50,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ``status`` is ``missing`` (null data), ``undecodable`` (not base64), ``bad`` (the body
     is not a valid event; ``reason`` says why) or ``valid``. No row is dropped.
     """
-    decoded = messages.withColumn("payload", decode_payload(F.col("data")))
-    typed = parse_payloads(decoded)
+    typed = parse_payloads(messages.withColumn("payload", decode_payload(F.col("data"))))
     status = (
         F.when(F.col("data").isNull(), F.lit(MISSING))
         .when(F.col("payload").isNull(), F.lit(UNDECODABLE))
@@ -57,7 +61,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def _decodable(messages: DataFrame) -> DataFrame:
-    return parse_payloads(drop_missing_payloads(messages).withColumn("payload", decode_payload(F.col("data"))))
+    # Filtering on the status, which comes out of the generator, keeps the decode and the
+    # parse in one projection below it.
+    return classify_messages(messages).where(F.col("status").isin(VALID, BAD))
 
 
 def valid_events(

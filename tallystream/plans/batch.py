@@ -11,11 +11,17 @@ from tallystream.schemas import KEY
 from tallystream.sources.chunked import FolderStore, write_in_chunks
 from tallystream.sources.messages import as_messages, read_messages, write_messages
 from tallystream.sources.stats_store import read_stats, write_stats_partitioned
-from tallystream.sources.tables import read_table
+from tallystream.sources.tables import read_table, spread_if_narrow
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message archive, spread over the cluster's cores when it scans narrow, for
+    jobs that decode and parse every body."""
+    return spread_if_narrow(read_table(spark, data_dir, "messages"))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.valid_events(read_table(spark, data_dir, "messages"))
+    return ingest.valid_events(_messages(spark, data_dir))
 
 
 def _valid_batched(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
@@ -31,20 +37,20 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_missing_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes with a body: non-null data that decodes from base64 (either alphabet)."""
-    messages = read_table(spark, data_dir, "messages")
+    messages = _messages(spark, data_dir)
     return ingest.drop_missing_payloads(messages).select("message_id", "ack_id", "data")
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded UTF-8 text of every non-null body; null where the data is not base64."""
-    messages = read_table(spark, data_dir, "messages")
+    messages = _messages(spark, data_dir)
     return ingest.decode_payloads(messages).select("message_id", "ack_id", "payload")
 
 
 def parse_action_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict parse of all decoded bodies: any bad body fails the job, as the original
     counter does. On an archive holding bad bodies the expected outcome is that error."""
-    decoded = ingest.decode_payloads(read_table(spark, data_dir, "messages"))
+    decoded = ingest.decode_payloads(_messages(spark, data_dir))
     return ingest.strict_events(decoded, payload="payload").select("user_id", "event_type", "ts_ms")
 
 
@@ -58,7 +64,7 @@ def stamp_missing_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write envelopes with a decodable but invalid body to their own table and return it."""
     path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
-    ingest.quarantined(read_table(spark, data_dir, "messages")).write.parquet(path)
+    ingest.quarantined(_messages(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -107,7 +113,7 @@ def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_with_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.valid_events(read_table(spark, data_dir, "messages"), columns=["receiver", "user_id"])
+    return ingest.valid_events(_messages(spark, data_dir), columns=["receiver", "user_id"])
 
 
 def approx_users_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +212,7 @@ def backfill_action_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "backfill")
-    messages = read_table(spark, data_dir, "messages")
+    messages = _messages(spark, data_dir)
     ingest.quarantined(messages).write.parquet(f"{run_dir}/quarantine")
     totals = counts.total_actions_per_user(ingest.valid_events(messages))
     table = stats.upsert_target_totals(read_table(spark, data_dir, "user_stats"), totals, cfg.target, cfg.now_ms)
@@ -225,7 +231,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival batch: missing, undecodable, bad and valid envelopes."""
     cfg = JobConfig.from_session(spark)
-    classified = ingest.classify_messages(read_table(spark, data_dir, "messages"))
+    classified = ingest.classify_messages(_messages(spark, data_dir))
     return quality.payload_quality_by_batch(counts.assign_batches(classified, cfg.window_seconds))
 
 
@@ -251,7 +257,7 @@ def republish_canonical_messages(spark: SparkSession, data_dir: str) -> DataFram
     quarantined and missing ones dropped."""
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "republish")
-    messages = read_table(spark, data_dir, "messages")
+    messages = _messages(spark, data_dir)
     ingest.quarantined(messages).write.parquet(f"{run_dir}/quarantine")
     canonical = publish.canonical_messages(ingest.valid_events(messages, cfg.now_ms))
     write_messages(as_messages(canonical, publish_time=F.col("publish_time")), f"{run_dir}/outbox")

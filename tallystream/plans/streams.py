@@ -14,7 +14,7 @@ from tallystream.operators import ingest, publish, stats
 from tallystream.plans.batch import publish_to
 from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
 from tallystream.sources.stats_store import current_stats, read_change_log
-from tallystream.sources.tables import read_table, stream_table
+from tallystream.sources.tables import narrow_source, read_table, stream_table
 from tallystream.streaming import counter
 from tallystream.streaming.streams import (
     heartbeat_by_arrival,
@@ -25,7 +25,11 @@ from tallystream.streaming.streams import (
 
 
 def _messages_stream(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFrame:
-    return stream_table(spark, data_dir, "messages", max_files_per_trigger=cfg.max_files_per_trigger)
+    """The queued messages as a stream; batches from few, unsplittable files are spread
+    over the cluster's cores before decoding."""
+    stream = stream_table(spark, data_dir, "messages", max_files_per_trigger=cfg.max_files_per_trigger)
+    spread = narrow_source(spark, data_dir, "messages")
+    return stream.repartition(spread) if spread else stream
 
 
 def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quarantine: bool = True):

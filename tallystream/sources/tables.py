@@ -24,6 +24,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that scans as fewer partitions than the cluster has cores.
+
+    A Parquet file is split by row groups, so a small table stored as one row group is read
+    by one task; the per-row decoding that follows would then use one core. Inputs of many
+    files already scan as many partitions and are returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def narrow_source(spark: SparkSession, folder: str, name: str) -> int | None:
+    """For a stream over ``folder``: the partition count to spread its batches to, or None
+    when a scan of the table already yields enough partitions (a planning step, no job)."""
+    target = spark.sparkContext.defaultParallelism
+    return target if read_table(spark, folder, name).rdd.getNumPartitions() < target else None
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
