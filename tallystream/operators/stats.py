@@ -39,13 +39,18 @@ def with_entity_key(totals: DataFrame, target: StatsTarget) -> DataFrame:
     )
 
 
-def lookup_or_default(changes: DataFrame, stats: DataFrame, now_ms: Column | int) -> DataFrame:
+def lookup_or_default(
+    changes: DataFrame, stats: DataFrame, now_ms: Column | int, target: StatsTarget | None = None
+) -> DataFrame:
     """Each change with its stored entity: a hit returns the stored row unchanged
     (``created`` false), a miss a new row with the incoming total and ``now``.
 
     One join replaces one store request per changed key. A marker column tells a miss from
-    a stored row whose values are null.
+    a stored row whose values are null. When all changes share one key prefix, pass it as
+    ``target``: the stored side is then filtered at the scan (or pruned to its folder).
     """
+    if target is not None:
+        stats = stats.where(in_target(target))
     stored = stats.select(
         *KEY,
         F.col("num_actions").alias("_stored_n"),

@@ -140,7 +140,7 @@ def lookup_stats_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counted user's stored entity, or a new default one."""
     cfg = JobConfig.from_session(spark)
     changes = stats.with_entity_key(_totals(spark, data_dir), cfg.target)
-    return stats.lookup_or_default(changes, read_table(spark, data_dir, "user_stats"), cfg.now_ms)
+    return stats.lookup_or_default(changes, read_table(spark, data_dir, "user_stats"), cfg.now_ms, cfg.target)
 
 
 def upsert_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
