@@ -28,9 +28,11 @@ def payload_quality_by_batch(classified: DataFrame) -> DataFrame:
 def redelivery_report(messages: DataFrame) -> DataFrame:
     """Message ids delivered more than once: rows, distinct ack ids, highest attempt.
 
-    One shuffle on ``message_id``; the per-(message, ack) step reuses its partitioning.
+    Two aggregation steps, each combined map-side: first per (message, ack), then per
+    message. A message redelivered very many times is spread over tasks by its ack ids
+    and reaches the second shuffle as one partial row per task.
     """
-    rows = messages.select("message_id", "ack_id", "delivery_attempt").repartition("message_id")
+    rows = messages.select("message_id", "ack_id", "delivery_attempt")
     per_ack = rows.groupBy("message_id", "ack_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("delivery_attempt").alias("attempt")
     )

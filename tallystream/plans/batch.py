@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallystream.config import JobConfig, new_run_dir
 from tallystream.operators import counts, ingest, publish, quality, stats
-from tallystream.schemas import KEY
+from tallystream.schemas import CHUNK_RECEIPTS, KEY, QUARANTINE
 from tallystream.sources.chunked import FolderStore, write_in_chunks
 from tallystream.sources.messages import as_messages, read_messages, write_messages
 from tallystream.sources.stats_store import read_stats, write_stats_partitioned
-from tallystream.sources.tables import read_table, spread_if_narrow
+from tallystream.sources.tables import read_parquet_or_empty, read_table, spread_if_narrow
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write envelopes with a decodable but invalid body to their own table and return it."""
     path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
     ingest.quarantined(_messages(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return read_parquet_or_empty(spark, path, QUARANTINE)
 
 
 def assign_arrival_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def write_stats_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "chunks")
     receipts = write_in_chunks(rows, FolderStore(f"{run_dir}/store"), order_by=KEY)
     receipts.write.parquet(f"{run_dir}/receipts")
-    return spark.read.parquet(f"{run_dir}/receipts")
+    return read_parquet_or_empty(spark, f"{run_dir}/receipts", CHUNK_RECEIPTS)
 
 
 def backfill_action_counter(spark: SparkSession, data_dir: str) -> DataFrame:

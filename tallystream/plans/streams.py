@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.config import JobConfig, new_run_dir
+from tallystream.schemas import MESSAGES
 from tallystream.operators import ingest, publish, stats
 from tallystream.plans.batch import publish_to
 from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
 from tallystream.sources.stats_store import current_stats, read_change_log
-from tallystream.sources.tables import narrow_source, read_table, stream_table
+from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, stream_table
 from tallystream.streaming import counter
 from tallystream.streaming.streams import (
     heartbeat_by_arrival,
@@ -108,7 +109,7 @@ def ingest_action_events(spark: SparkSession, data_dir: str) -> DataFrame:
         checkpoint=f"{run_dir}/checkpoint",
         now_ms=cfg.now_ms,
     )
-    return spark.read.schema(_EVENTS_WITH_BATCH).parquet(f"{run_dir}/events").select(*ingest.EVENT_COLUMNS)
+    return read_parquet_or_empty(spark, f"{run_dir}/events", _EVENTS_WITH_BATCH).select(*ingest.EVENT_COLUMNS)
 
 
 _EVENTS_WITH_BATCH = (
@@ -122,7 +123,7 @@ def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "read-stream")
     sink_to_folder(_messages_stream(spark, data_dir, cfg), f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out").select(
+    return read_parquet_or_empty(spark, f"{run_dir}/out", MESSAGES).select(
         "message_id", "ack_id", "data", "publish_time", "receiver", "delivery_attempt"
     )
 
@@ -133,7 +134,7 @@ def union_receiver_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "union")
     streams = [_messages_stream(spark, data_dir, cfg).where(F.col("receiver") == r) for r in range(4)]
     sink_to_folder(union_streams(*streams).select(*MESSAGE_COLUMNS), f"{run_dir}/out", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/out").select("message_id", "ack_id", "data")
+    return read_parquet_or_empty(spark, f"{run_dir}/out", MESSAGES).select("message_id", "ack_id", "data")
 
 
 def stream_publish_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def stream_publish_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = stream_table(spark, data_dir, "outgoing_actions", max_files_per_trigger=cfg.max_files_per_trigger)
     messages = as_messages(publish.actions_to_messages(actions))
     sink_to_folder(messages, f"{run_dir}/outbox", f"{run_dir}/checkpoint")
-    return spark.read.parquet(f"{run_dir}/outbox").select("message_id", "data")
+    return read_parquet_or_empty(spark, f"{run_dir}/outbox", MESSAGES).select("message_id", "data")
 
 
 def roundtrip_published_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,4 +160,4 @@ def roundtrip_published_actions(spark: SparkSession, data_dir: str) -> DataFrame
         checkpoint=f"{run_dir}/checkpoint",
         now_ms=cfg.now_ms,
     )
-    return spark.read.schema(_EVENTS_WITH_BATCH).parquet(f"{run_dir}/events").select("user_id", "event_type", "ts_ms")
+    return read_parquet_or_empty(spark, f"{run_dir}/events", _EVENTS_WITH_BATCH).select("user_id", "event_type", "ts_ms")

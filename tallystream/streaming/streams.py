@@ -8,6 +8,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tallystream.operators.counts import assign_batches
 from tallystream.operators.ingest import EVENT_COLUMNS, QUARANTINE_COLUMNS, classify_messages, stamp_missing_times
+from tallystream.sources.tables import read_parquet_or_empty
 
 HEARTBEAT_LOG_COLUMNS = ["batch_ms", "new_users"]
 
@@ -118,5 +119,5 @@ def heartbeat_by_arrival(
 
 def read_heartbeat(spark: SparkSession, log_path: str) -> DataFrame:
     """Distinct users per arrival batch from the increments written so far."""
-    log = spark.read.schema("batch_ms BIGINT, new_users BIGINT, batch_id BIGINT").parquet(log_path)
+    log = read_parquet_or_empty(spark, log_path, "batch_ms BIGINT, new_users BIGINT, batch_id BIGINT")
     return log.groupBy("batch_ms").agg(F.sum("new_users").cast("bigint").alias("users_updated"))
