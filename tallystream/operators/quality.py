@@ -42,3 +42,32 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
         F.max("attempt").alias("max_attempt"),
     )
     return per_message.where(F.col("deliveries") > 1)
+
+
+def quarantine_reasons_by_batch(classified: DataFrame) -> DataFrame:
+    """Per arrival batch and reason: how many decodable bodies were not valid events.
+
+    Input: :func:`~tallystream.operators.ingest.classify_messages` output with ``batch_ms``.
+    """
+    bad = classified.where(F.col("status") == BAD)
+    return bad.groupBy("batch_ms", "reason").agg(F.count(F.lit(1)).alias("bodies"))
+
+
+def event_lateness_by_batch(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per arrival batch: how far action times lag behind arrival, in milliseconds.
+
+    Lateness is ``publish_time`` minus the action's ``ts_ms`` (negative for times in the
+    future); events without a time are left out. Count, minimum and maximum are exact; the
+    median and the 95th percentile come from ``percentile_approx`` sketches with rank error
+    about 1 / ``accuracy``, merged map-side like any aggregate.
+    """
+    late = events.where(F.col("ts_ms").isNotNull()).select(
+        "batch_ms", (F.unix_millis("publish_time") - F.col("ts_ms")).alias("lateness_ms")
+    )
+    return late.groupBy("batch_ms").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("lateness_ms").alias("min_ms"),
+        F.percentile_approx("lateness_ms", 0.5, accuracy).alias("p50_ms"),
+        F.percentile_approx("lateness_ms", 0.95, accuracy).alias("p95_ms"),
+        F.max("lateness_ms").alias("max_ms"),
+    )

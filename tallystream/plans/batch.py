@@ -235,6 +235,21 @@ def payload_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payload_quality_by_batch(counts.assign_batches(classified, cfg.window_seconds))
 
 
+def quarantine_reasons_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival batch and reason: bodies that decoded but were not valid events."""
+    cfg = JobConfig.from_session(spark)
+    classified = ingest.classify_messages(_messages(spark, data_dir))
+    return quality.quarantine_reasons_by_batch(counts.assign_batches(classified, cfg.window_seconds))
+
+
+def event_lateness_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival batch: lag of action times behind arrival (exact bounds, approximate
+    median and 95th percentile)."""
+    cfg = JobConfig.from_session(spark)
+    events = ingest.valid_events(_messages(spark, data_dir), columns=["publish_time", "ts_ms"])
+    return quality.event_lateness_by_batch(counts.assign_batches(events, cfg.window_seconds))
+
+
 # Exports
 
 
