@@ -79,3 +79,13 @@ def current_stats(stats: DataFrame, changes: DataFrame) -> DataFrame:
     when its batch ids restarted from 0.
     """
     return compact_changelog(stats, changes, order=("emitted", "batch_id", "num_actions"), updated="updated")
+
+
+def compact_store(spark: SparkSession, base: DataFrame, log: str, out: str) -> None:
+    """Write the current table (``base`` folded with the change log at ``log``) to ``out``,
+    split by key prefix, as the new base.
+
+    Folding the same changes into the new base again gives the same table, so a log can be
+    kept until its folders are retired; this function deletes nothing.
+    """
+    write_stats_partitioned(current_stats(base, read_change_log(spark, log)), out)
