@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -12,6 +14,8 @@ from tallystream.sources.tables import read_parquet_or_empty
 
 HEARTBEAT_LOG_COLUMNS = ["batch_ms", "new_users"]
 
+log = logging.getLogger(__name__)
+
 
 def _trigger(available_now: bool, trigger_seconds: int) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
@@ -104,6 +108,7 @@ def heartbeat_by_arrival(
     def write_increments(batch: DataFrame, batch_id: int) -> None:
         grown = batch.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("new_users"))
         grown.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        log.info("heartbeat micro-batch %d written to %s", batch_id, log_path)
 
     query = (
         pairs.writeStream.outputMode("append")
