@@ -87,7 +87,7 @@ def quarantined(messages: DataFrame) -> DataFrame:
 
 
 def strict_events(messages: DataFrame, payload: str | None = None) -> DataFrame:
-    """Typed events that fail the job on the first bad body, as the original counter does.
+    """Typed events that fail the job on the first bad body, for pipelines that must not skip input.
 
     Envelopes without a decodable body are dropped silently. The check sits in a filter, so
     it runs even when only ``user_id`` is selected downstream. With ``payload`` set, the

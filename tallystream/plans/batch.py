@@ -48,8 +48,8 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_action_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict parse of all decoded bodies: any bad body fails the job, as the original
-    counter does. On an archive holding bad bodies the expected outcome is that error."""
+    """Strict parse of all decoded bodies: any bad body fails the job. On an archive
+    holding bad bodies the expected outcome is that error."""
     decoded = ingest.decode_payloads(_messages(spark, data_dir))
     return ingest.strict_events(decoded, payload="payload").select("user_id", "event_type", "ts_ms")
 

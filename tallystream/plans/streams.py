@@ -57,7 +57,7 @@ def run_action_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_action_counter_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter as originally run: the first bad body stops the job with an error
+    """The counter in strict mode: the first bad body stops the job with an error
     naming the message (:class:`~tallystream.streaming.BadMessageError`)."""
     _, run = _count(spark, data_dir, strict=True)
     return current_stats(read_table(spark, data_dir, "user_stats"), read_change_log(spark, run.change_log))
