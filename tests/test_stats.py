@@ -106,3 +106,18 @@ def test_encode_then_parse_is_the_identity(spark, actions):
     messages = publish.actions_to_messages(df).withColumn("ack_id", F.col("message_id"))
     back = ingest.valid_events(messages, columns=["message_id", "user_id", "event_type", "ts_ms"]).collect()
     assert sorted((int(r[0]), r[1], r[2], r[3]) for r in back) == sorted(rows)
+
+
+def test_compact_store_writes_a_new_base_and_refolding_changes_nothing(spark, table, scratch):
+    from tallystream.sources.stats_store import compact_store, write_change_batch
+
+    changes = spark.createDataFrame(
+        [("p", "example", "K", 1, 12, datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 3, 1, tzinfo=timezone.utc))],
+        "project string, namespace string, kind string, user_id int, num_actions bigint, updated timestamp, emitted timestamp",
+    )
+    write_change_batch(changes, f"{scratch}/log", "run-1", 0)
+    compact_store(spark, table, f"{scratch}/log", f"{scratch}/base-1")
+    base = read_stats(spark, f"{scratch}/base-1")
+    assert as_dict(base)[("p", "example", "K", 1)] == (12, datetime(2026, 3, 1), "a", None)
+    compact_store(spark, base, f"{scratch}/log", f"{scratch}/base-2")
+    assert sorted(map(tuple, read_stats(spark, f"{scratch}/base-2").collect())) == sorted(map(tuple, base.collect()))
