@@ -93,17 +93,30 @@ def heartbeat_by_arrival(
     window_seconds: int,
     available_now: bool = True,
     trigger_seconds: int = 10,
+    late_after: str | None = None,
 ):
     """Stream the distinct users per arrival batch as they arrive.
 
-    A streaming de-duplication keeps each (batch_ms, user) pair once; every micro-batch
+    A streaming de-duplication keeps each (arrival batch, user) pair once; every micro-batch
     writes how many new pairs each arrival batch received, and the figure of a batch is the
-    sum of its increments. No watermark is set, so late rows always count; the state holds
-    one entry per (arrival batch, user).
+    sum of its increments.
+
+    By default no watermark is set, so late rows always count and the state keeps one entry
+    per (arrival batch, user) for good. With ``late_after`` (for example ``"1 hour"``) the
+    state of arrival batches older than that behind the newest arrival is dropped, and rows
+    arriving later than that are not counted.
     """
-    pairs = assign_batches(events.select("publish_time", "user_id"), window_seconds).dropDuplicates(
-        ["batch_ms", "user_id"]
-    )
+    rows = events.select("publish_time", "user_id")
+    if late_after:
+        window = F.window("publish_time", f"{window_seconds} seconds")
+        pairs = (
+            rows.withWatermark("publish_time", late_after)
+            .select(window.alias("window"), "user_id")
+            .dropDuplicates(["window", "user_id"])
+            .select(F.unix_millis(F.col("window.start")).alias("batch_ms"), "user_id")
+        )
+    else:
+        pairs = assign_batches(rows, window_seconds).dropDuplicates(["batch_ms", "user_id"])
 
     def write_increments(batch: DataFrame, batch_id: int) -> None:
         grown = batch.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("new_users"))
