@@ -72,3 +72,14 @@ def test_lookup_pushes_the_prefix_to_the_scan(spark, folder):
 def test_compaction_shuffles_each_side_once(spark, folder):
     table = stats.compact_changelog(read_table(spark, folder, "user_stats"), read_table(spark, folder, "stat_changes"))
     assert hash_exchanges(plan(table)) == 2
+
+
+def test_wide_inputs_are_not_spread(spark, scratch):
+    from tallystream.sources.tables import spread_if_narrow
+
+    target = spark.sparkContext.defaultParallelism
+    spark.range(0, 10_000, numPartitions=target * 2).write.parquet(f"{scratch}/wide")
+    wide = spark.read.parquet(f"{scratch}/wide")
+    assert spread_if_narrow(wide) is wide
+    narrow = wide.coalesce(1)
+    assert spread_if_narrow(narrow).rdd.getNumPartitions() == target
