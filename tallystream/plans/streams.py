@@ -14,7 +14,7 @@ from tallystream.schemas import MESSAGES
 from tallystream.operators import ingest, publish, stats
 from tallystream.plans.batch import publish_to
 from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
-from tallystream.sources.stats_store import current_stats, read_change_log
+from tallystream.sources.stats_store import compact_store, read_change_log, read_stats
 from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, stream_table
 from tallystream.streaming import counter
 from tallystream.streaming.streams import (
@@ -36,6 +36,11 @@ def _messages_stream(spark: SparkSession, data_dir: str, cfg: JobConfig) -> Data
 def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quarantine: bool = True):
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "action-counter")
+    run = _run_counter(spark, data_dir, cfg, run_dir, strict=strict, quarantine=quarantine)
+    return cfg, run
+
+
+def _run_counter(spark, data_dir, cfg, run_dir, *, strict, quarantine):
     run = counter.run_action_counter(
         spark,
         _messages_stream(spark, data_dir, cfg),
@@ -46,21 +51,29 @@ def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quaranti
         quarantine=f"{run_dir}/quarantine" if quarantine else None,
         strict=strict,
     )
-    return cfg, run
+    return run
+
+
+def _compacted(spark: SparkSession, data_dir: str, change_log: str) -> DataFrame:
+    """Fold the run's change log into the stored table, write it as a new base, read it back."""
+    out = f"{change_log.rsplit('/', 1)[0]}/stats"
+    compact_store(spark, read_table(spark, data_dir, "user_stats"), change_log, out)
+    return read_stats(spark, out)
 
 
 def run_action_counter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restartable streaming counter over the queued messages; returns the stats table
-    once the input is drained (stored table folded with the run's change log)."""
+    """The restartable streaming counter over the queued messages; once the input is
+    drained, the run's change log is folded into the stored table, written as the new base
+    and returned."""
     _, run = _count(spark, data_dir)
-    return current_stats(read_table(spark, data_dir, "user_stats"), read_change_log(spark, run.change_log))
+    return _compacted(spark, data_dir, run.change_log)
 
 
 def run_action_counter_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter in strict mode: the first bad body stops the job with an error
     naming the message (:class:`~tallystream.streaming.BadMessageError`)."""
     _, run = _count(spark, data_dir, strict=True)
-    return current_stats(read_table(spark, data_dir, "user_stats"), read_change_log(spark, run.change_log))
+    return _compacted(spark, data_dir, run.change_log)
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +94,8 @@ def stream_reconcile_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     the run wrote it."""
     cfg, run = _count(spark, data_dir)
     before = read_table(spark, data_dir, "user_stats")
+    after = _compacted(spark, data_dir, run.change_log)
     log = read_change_log(spark, run.change_log)
-    after = current_stats(before, log)
     return stats.compare_before_after(before, after, log.where(stats.in_target(cfg.target)), cfg.target)
 
 
