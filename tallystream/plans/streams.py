@@ -40,6 +40,11 @@ def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quaranti
     return cfg, run
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state partition per core: each run of a plan starts a fresh checkpoint."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run_counter(spark, data_dir, cfg, run_dir, *, strict, quarantine):
     run = counter.run_action_counter(
         spark,
@@ -50,6 +55,7 @@ def _run_counter(spark, data_dir, cfg, run_dir, *, strict, quarantine):
         now_ms=cfg.now_ms,
         quarantine=f"{run_dir}/quarantine" if quarantine else None,
         strict=strict,
+        state_partitions=_state_partitions(spark),
     )
     return run
 
@@ -105,7 +111,12 @@ def stream_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "heartbeat")
     events = ingest.valid_events(_messages_stream(spark, data_dir, cfg))
     heartbeat_by_arrival(
-        spark, events, log_path=f"{run_dir}/log", checkpoint=f"{run_dir}/checkpoint", window_seconds=cfg.window_seconds
+        spark,
+        events,
+        log_path=f"{run_dir}/log",
+        checkpoint=f"{run_dir}/checkpoint",
+        window_seconds=cfg.window_seconds,
+        state_partitions=_state_partitions(spark),
     )
     return read_heartbeat(spark, f"{run_dir}/log")
 

@@ -11,6 +11,7 @@ from pyspark.storagelevel import StorageLevel
 from tallystream.operators.counts import assign_batches
 from tallystream.operators.ingest import EVENT_COLUMNS, QUARANTINE_COLUMNS, classify_messages, stamp_missing_times
 from tallystream.sources.tables import read_parquet_or_empty
+from tallystream.streaming.state import ROCKSDB_PROVIDER, applied_at_start, start_settings
 
 HEARTBEAT_LOG_COLUMNS = ["batch_ms", "new_users"]
 
@@ -94,6 +95,8 @@ def heartbeat_by_arrival(
     available_now: bool = True,
     trigger_seconds: int = 10,
     late_after: str | None = None,
+    state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
 ):
     """Stream the distinct users per arrival batch as they arrive.
 
@@ -104,7 +107,8 @@ def heartbeat_by_arrival(
     By default no watermark is set, so late rows always count and the state keeps one entry
     per (arrival batch, user) for good. With ``late_after`` (for example ``"1 hour"``) the
     state of arrival batches older than that behind the newest arrival is dropped, and rows
-    arriving later than that are not counted.
+    arriving later than that are not counted. ``state_store`` and ``state_partitions`` apply
+    to a new checkpoint, as for the counter.
     """
     rows = events.select("publish_time", "user_id")
     if late_after:
@@ -123,13 +127,14 @@ def heartbeat_by_arrival(
         grown.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
         log.info("heartbeat micro-batch %d written to %s", batch_id, log_path)
 
-    query = (
+    writer = (
         pairs.writeStream.outputMode("append")
         .foreachBatch(write_increments)
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(available_now, trigger_seconds))
-        .start()
     )
+    with applied_at_start(spark, start_settings(spark, state_store, state_partitions)):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
