@@ -54,14 +54,29 @@ def count_updated_users(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("users_updated"))
 
 
-def running_action_totals(deltas: DataFrame) -> DataFrame:
+def _chunk(ts_ms, chunk_ms: int):
+    if chunk_ms <= 0:
+        raise ValueError("chunk length must be positive")
+    return ts_ms - F.pmod(ts_ms, F.lit(chunk_ms))
+
+
+def running_action_totals(deltas: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
     """All-time count per user after each batch in which the user acted.
 
-    The window runs over the per-batch counts, so a user's partition holds one row per
-    active batch, not one per event.
+    A prefix sum in two levels, so no task holds more than one time chunk of a user, however
+    hot the user: the running sum within (user, chunk of ``chunk_ms``), plus the sum of the
+    user's earlier chunks, taken from one row per (user, chunk).
     """
-    upto = Window.partitionBy("user_id").orderBy("batch_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return deltas.select("batch_ms", "user_id", F.sum("delta").over(upto).cast("bigint").alias("num_actions"))
+    rows = deltas.select("batch_ms", "user_id", "delta").withColumn("_chunk", _chunk(F.col("batch_ms"), chunk_ms))
+    inside = Window.partitionBy("user_id", "_chunk").orderBy("batch_ms").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = rows.withColumn("_inside", F.sum("delta").over(inside))
+    sums = rows.groupBy("user_id", "_chunk").agg(F.sum("delta").alias("_sum"))
+    earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("user_id", "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    joined = rows.join(offsets, ["user_id", "_chunk"])
+    return joined.select("batch_ms", "user_id", (F.col("_offset") + F.col("_inside")).cast("bigint").alias("num_actions"))
 
 
 def approx_users_per_batch(events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -225,23 +225,40 @@ def reconcile_totals(stats: DataFrame, totals: DataFrame, target: StatsTarget) -
     )
 
 
-def find_total_regressions(changes: DataFrame) -> DataFrame:
+def find_total_regressions(changes: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
     """Changes whose total fell below the key's previous change, the mark of a restart
     without checkpoint.
 
     A key's distinct rows are ordered by emitted, batch id, total (then run id); identical
-    replays count once. One shuffle on the key serves both the de-duplication and the
-    window, and a key's partition holds its changes, one per batch at most per run.
+    replays count once. The comparison runs in two levels, so no task holds more than one
+    time chunk (``chunk_ms`` of emitted time) of a key, however hot the key: the previous
+    row within (key, chunk), and for a chunk's first row the last total of the key's nearest
+    earlier chunk, taken from one row per (key, chunk).
     """
     cols = [*KEY, "query_id", "batch_id", "emitted", "num_actions"]
-    rows = changes.select(*cols).repartition(*KEY).dropDuplicates(cols)
-    order = Window.partitionBy(*KEY).orderBy("emitted", "batch_id", "num_actions", "query_id")
-    with_prev = rows.withColumn("previous", F.lag("num_actions").over(order))
-    return with_prev.where(F.col("num_actions") < F.col("previous")).select(
-        *KEY, "query_id", "batch_id", "emitted", "previous", "num_actions"
+    order = ["emitted", "batch_id", "num_actions", "query_id"]
+    rows = changes.select(*cols).dropDuplicates(cols)
+    rows = rows.withColumn("_chunk", _chunk_of(F.col("emitted"), chunk_ms))
+    inside = Window.partitionBy(*KEY, "_chunk").orderBy(*order)
+    rows = rows.withColumns({"_prev": F.lag("num_actions").over(inside), "_pos": F.row_number().over(inside)})
+    last = rows.groupBy(*KEY, "_chunk").agg(F.max_by("num_actions", F.struct(*order)).alias("_last"))
+    carry = last.select(*KEY, "_chunk", F.lag("_last").over(Window.partitionBy(*KEY).orderBy("_chunk")).alias("_carry"))
+    rows = rows.join(carry, [*KEY, "_chunk"], "left")
+    previous = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_prev"))
+    return (
+        rows.withColumn("previous", previous)
+        .where(F.col("num_actions") < F.col("previous"))
+        .select(*KEY, "query_id", "batch_id", "emitted", "previous", "num_actions")
     )
 
 
+def _chunk_of(ts: Column, chunk_ms: int) -> Column:
+    if chunk_ms <= 0:
+        raise ValueError("chunk length must be positive")
+    ms = F.unix_millis(ts)
+    return ms - F.pmod(ms, F.lit(chunk_ms))
+
+
 def stats_by_namespace(stats: DataFrame) -> DataFrame:
     """Per (project, namespace, kind): entities, summed totals, null totals, last write."""
     return stats.groupBy(*PREFIX).agg(

@@ -121,3 +121,28 @@ def test_compact_store_writes_a_new_base_and_refolding_changes_nothing(spark, ta
     assert as_dict(base)[("p", "example", "K", 1)] == (12, datetime(2026, 3, 1), "a", None)
     compact_store(spark, base, f"{scratch}/log", f"{scratch}/base-2")
     assert sorted(map(tuple, read_stats(spark, f"{scratch}/base-2").collect())) == sorted(map(tuple, base.collect()))
+
+
+def test_regressions_and_running_totals_across_chunks(spark):
+    from tallystream.operators.counts import running_action_totals
+
+    def at(minute):
+        return datetime(2026, 3, 1, 0, minute, tzinfo=timezone.utc)
+
+    # One key changing every minute across many one-minute chunks, restarted twice.
+    rows = [("q1", b, "p", "example", "K", 1, b + 1, at(b)) for b in range(10)]
+    rows += [("q2", b, "p", "example", "K", 1, b + 1, at(10 + b)) for b in range(5)]
+    rows += [("q3", 0, "p", "example", "K", 1, 1, at(15)), ("q3", 0, "p", "example", "K", 1, 1, at(15))]
+    changes = spark.createDataFrame(
+        rows, "query_id string, batch_id long, project string, namespace string, kind string, user_id int, num_actions bigint, emitted timestamp"
+    )
+    for chunk in (60_000, 180_000, 86_400_000):
+        got = [(r["query_id"], r["previous"], r["num_actions"]) for r in stats.find_total_regressions(changes, chunk_ms=chunk).collect()]
+        assert sorted(got) == [("q2", 10, 1), ("q3", 5, 1)], chunk
+    deltas = spark.createDataFrame([(b * 1000, u, 1 + (b + u) % 3) for b in range(20) for u in (1, 2) if (b * u) % 3 != 1], "batch_ms long, user_id int, delta long")
+    acc, want = {}, set()
+    for b, u, d in sorted(tuple(r) for r in deltas.collect()):
+        acc[u] = acc.get(u, 0) + d
+        want.add((b, u, acc[u]))
+    for chunk in (1000, 3000, 7000, 86_400_000):
+        assert {tuple(r) for r in running_action_totals(deltas, chunk_ms=chunk).collect()} == want, chunk
