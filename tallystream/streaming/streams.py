@@ -97,6 +97,7 @@ def heartbeat_by_arrival(
     late_after: str | None = None,
     state_store: str | None = ROCKSDB_PROVIDER,
     state_partitions: int | None = None,
+    salt_buckets: int = 16,
 ):
     """Stream the distinct users per arrival batch as they arrive.
 
@@ -109,18 +110,25 @@ def heartbeat_by_arrival(
     state of arrival batches older than that behind the newest arrival is dropped, and rows
     arriving later than that are not counted. ``state_store`` and ``state_partitions`` apply
     to a new checkpoint, as for the counter.
+
+    The de-duplication runs in two stages so a hot user's rows of one micro-batch do not all
+    meet in one task: first per (pair, salt), the salt a hash of the row into
+    ``salt_buckets`` values, then per pair over at most that many rows each.
     """
-    rows = events.select("publish_time", "user_id")
+    salt = F.pmod(F.xxhash64(*events.columns), F.lit(max(salt_buckets, 1)))
+    rows = events.select("publish_time", "user_id", salt.alias("_salt"))
     if late_after:
         window = F.window("publish_time", f"{window_seconds} seconds")
-        pairs = (
-            rows.withWatermark("publish_time", late_after)
-            .select(window.alias("window"), "user_id")
-            .dropDuplicates(["window", "user_id"])
-            .select(F.unix_millis(F.col("window.start")).alias("batch_ms"), "user_id")
-        )
+        keyed = rows.withWatermark("publish_time", late_after).select(window.alias("window"), "user_id", "_salt")
+        key = ["window", "user_id"]
     else:
-        pairs = assign_batches(rows, window_seconds).dropDuplicates(["batch_ms", "user_id"])
+        keyed = assign_batches(rows, window_seconds).select("batch_ms", "user_id", "_salt")
+        key = ["batch_ms", "user_id"]
+    if salt_buckets > 1:
+        keyed = keyed.dropDuplicates([*key, "_salt"])
+    pairs = keyed.dropDuplicates(key)
+    if late_after:
+        pairs = pairs.select(F.unix_millis(F.col("window.start")).alias("batch_ms"), "user_id")
 
     def write_increments(batch: DataFrame, batch_id: int) -> None:
         grown = batch.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("new_users"))
