@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -100,4 +99,3 @@ CHUNK_RECEIPTS = StructType(
     ]
 )
 
-STAMPED = BooleanType()

@@ -13,8 +13,6 @@ from tallystream.operators.ingest import EVENT_COLUMNS, QUARANTINE_COLUMNS, clas
 from tallystream.sources.tables import read_parquet_or_empty
 from tallystream.streaming.state import ROCKSDB_PROVIDER, applied_at_start, start_settings
 
-HEARTBEAT_LOG_COLUMNS = ["batch_ms", "new_users"]
-
 log = logging.getLogger(__name__)
 
 
