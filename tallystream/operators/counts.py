@@ -65,7 +65,8 @@ def running_action_totals(deltas: DataFrame, chunk_ms: int = 86_400_000) -> Data
 
     A prefix sum in two levels, so no task holds more than one time chunk of a user, however
     hot the user: the running sum within (user, chunk of ``chunk_ms``), plus the sum of the
-    user's earlier chunks, taken from one row per (user, chunk).
+    user's earlier chunks, taken from one row per (user, chunk). ``deltas`` is read twice,
+    so pass a stored table (or a checkpoint) rather than a plan that recomputes its input.
     """
     rows = deltas.select("batch_ms", "user_id", "delta").withColumn("_chunk", _chunk(F.col("batch_ms"), chunk_ms))
     inside = Window.partitionBy("user_id", "_chunk").orderBy("batch_ms").rowsBetween(

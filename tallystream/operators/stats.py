@@ -7,6 +7,8 @@ not own (``note``, ``tier``) travel with the stored row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,8 +239,12 @@ def find_total_regressions(changes: DataFrame, chunk_ms: int = 86_400_000) -> Da
     """
     cols = [*KEY, "query_id", "batch_id", "emitted", "num_actions"]
     order = ["emitted", "batch_id", "num_actions", "query_id"]
-    rows = changes.select(*cols).dropDuplicates(cols)
-    rows = rows.withColumn("_chunk", _chunk_of(F.col("emitted"), chunk_ms))
+    # Key and order columns are never null in a change log; stating it once keeps both uses
+    # of ``rows`` identical (the join would infer it for one side only), so Spark reads and
+    # shuffles the log once.
+    not_null = [F.col(c).isNotNull() for c in cols]
+    rows = changes.select(*cols).where(reduce(lambda a, b: a & b, not_null))
+    rows = rows.dropDuplicates(cols).withColumn("_chunk", _chunk_of(F.col("emitted"), chunk_ms))
     inside = Window.partitionBy(*KEY, "_chunk").orderBy(*order)
     rows = rows.withColumns({"_prev": F.lag("num_actions").over(inside), "_pos": F.row_number().over(inside)})
     last = rows.groupBy(*KEY, "_chunk").agg(F.max_by("num_actions", F.struct(*order)).alias("_last"))

@@ -101,9 +101,15 @@ def count_updated_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_action_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time count per user after each arrival batch in which the user acted."""
+    """All-time count per user after each arrival batch in which the user acted.
+
+    The per-batch counts are written once and read by both levels of the running sum, so
+    the archive is scanned and parsed once.
+    """
     cfg = JobConfig.from_session(spark)
-    return counts.running_action_totals(counts.count_actions_per_batch(_valid_batched(spark, data_dir, cfg)))
+    path = f"{new_run_dir(spark, 'running')}/deltas"
+    counts.count_actions_per_batch(_valid_batched(spark, data_dir, cfg)).write.parquet(path)
+    return counts.running_action_totals(spark.read.schema("batch_ms BIGINT, user_id INT, delta BIGINT").parquet(path))
 
 
 def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,10 @@ def test_wide_inputs_are_not_spread(spark, scratch):
     assert spread_if_narrow(wide) is wide
     narrow = wide.coalesce(1)
     assert spread_if_narrow(narrow).rdd.getNumPartitions() == target
+
+
+def test_two_level_windows_do_not_recompute_their_input(spark, folder):
+    running = plan(batch.running_action_totals(spark, folder))
+    assert running.count("parseJson") == 0 and running.count("FileScan") == 2
+    regressions = plan(batch.find_total_regressions(spark, folder))
+    assert regressions.count("FileScan") == 1 and "ReusedExchange" in regressions
