@@ -146,3 +146,14 @@ def test_regressions_and_running_totals_across_chunks(spark):
         want.add((b, u, acc[u]))
     for chunk in (1000, 3000, 7000, 86_400_000):
         assert {tuple(r) for r in running_action_totals(deltas, chunk_ms=chunk).collect()} == want, chunk
+
+
+def test_partitioned_write_round_trips_awkward_key_values(spark, scratch):
+    # Namespaces made up for the test, with characters that folder names must escape.
+    names = ["a/b", "x=y", "50%", " lead", "ünï", "tab\there", "__HIVE_DEFAULT_PARTITION__", "~"]
+    rows = [("p", ns, "K", i, i, T1, None, None) for i, ns in enumerate(names)]
+    table = spark.createDataFrame(rows, STATS)
+    write_stats_partitioned(table, f"{scratch}/stats")
+    for i, ns in enumerate(names):
+        got = read_stats(spark, f"{scratch}/stats", StatsTarget("p", ns, "K")).collect()
+        assert [(r["namespace"], r["user_id"]) for r in got] == [(ns, i)], ns
