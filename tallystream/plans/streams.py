@@ -20,7 +20,9 @@ from tallystream.streaming import counter
 from tallystream.streaming.streams import (
     heartbeat_by_arrival,
     ingest_action_events as ingest_stream,
+    quality_by_arrival,
     read_heartbeat,
+    read_quality,
     sink_to_folder,
 )
 
@@ -121,6 +123,21 @@ def stream_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_heartbeat(spark, f"{run_dir}/log")
 
 
+def stream_payload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingestion health report per arrival batch, kept current by a stream."""
+    cfg = JobConfig.from_session(spark)
+    run_dir = new_run_dir(spark, "quality")
+    quality_by_arrival(
+        spark,
+        _messages_stream(spark, data_dir, cfg),
+        log_path=f"{run_dir}/log",
+        checkpoint=f"{run_dir}/checkpoint",
+        window_seconds=cfg.window_seconds,
+        state_partitions=_state_partitions(spark),
+    )
+    return read_quality(spark, f"{run_dir}/log")
+
+
 def ingest_action_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into a typed event table (and a quarantine table); return the events."""
     cfg = JobConfig.from_session(spark)

@@ -10,6 +10,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tallystream.operators.counts import assign_batches
 from tallystream.operators.ingest import EVENT_COLUMNS, QUARANTINE_COLUMNS, classify_messages, stamp_missing_times
+from tallystream.operators.quality import payload_quality_by_batch
 from tallystream.sources.tables import read_parquet_or_empty
 from tallystream.streaming.state import ROCKSDB_PROVIDER, applied_at_start, start_settings
 
@@ -150,3 +151,54 @@ def read_heartbeat(spark: SparkSession, log_path: str) -> DataFrame:
     """Distinct users per arrival batch from the increments written so far."""
     log = read_parquet_or_empty(spark, log_path, "batch_ms BIGINT, new_users BIGINT, batch_id BIGINT")
     return log.groupBy("batch_ms").agg(F.sum("new_users").cast("bigint").alias("users_updated"))
+
+
+QUALITY_LOG = (
+    "batch_ms BIGINT, row_count BIGINT, null_data BIGINT, undecodable BIGINT, bad BIGINT, valid BIGINT, batch_id BIGINT"
+)
+
+
+def quality_by_arrival(
+    spark: SparkSession,
+    messages: DataFrame,
+    *,
+    log_path: str,
+    checkpoint: str,
+    window_seconds: int,
+    available_now: bool = True,
+    trigger_seconds: int = 10,
+    state_store: str | None = ROCKSDB_PROVIDER,
+    state_partitions: int | None = None,
+):
+    """Stream the ingestion health report: per arrival batch, all envelopes and how many
+    were missing, undecodable, bad or valid.
+
+    An update-mode aggregation keeps one row per arrival batch (partial counts combine
+    map-side); each micro-batch writes the batches it changed into its own folder of the
+    log, and the latest row per arrival batch is the current report.
+    """
+    report = payload_quality_by_batch(assign_batches(classify_messages(messages), window_seconds))
+
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        log.info("quality micro-batch %d written to %s", batch_id, log_path)
+
+    writer = (
+        report.writeStream.outputMode("update")
+        .foreachBatch(write_changed)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**_trigger(available_now, trigger_seconds))
+    )
+    with applied_at_start(spark, start_settings(spark, state_store, state_partitions)):
+        query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def read_quality(spark: SparkSession, log_path: str) -> DataFrame:
+    """The latest report row of each arrival batch from the log written so far."""
+    log_rows = read_parquet_or_empty(spark, log_path, QUALITY_LOG)
+    cols = ["row_count", "null_data", "undecodable", "bad", "valid"]
+    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
+    return log_rows.groupBy("batch_ms").agg(latest.alias("r")).select("batch_ms", *[F.col(f"r.{c}").alias(c) for c in cols])
