@@ -94,13 +94,16 @@ def strict_events(messages: DataFrame, payload: str | None = None) -> DataFrame:
     input already holds decoded text in that column.
     """
     if payload is None:
-        typed = _decodable(messages)
+        typed, present = _decodable(messages), F.lit(True)
     else:
-        typed = parse_payloads(messages.where(F.col(payload).isNotNull()), payload)
+        # Rows without text are skipped inside the same filter, which reads the generator's
+        # output and so stays above it: the text is decoded once.
+        typed, present = parse_payloads(messages, payload), F.col(payload).isNotNull()
     ids = [c for c in ("message_id", "ack_id") if c in messages.columns]
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit("null"))) for c in ids])
     error = F.raise_error(F.concat(F.lit("bad message body ("), F.col("reason"), F.lit(") "), where))
-    return typed.where(F.when(F.col("valid"), F.lit(True)).otherwise(error.cast("boolean")))
+    keep = F.when(~present, F.lit(False)).when(F.col("valid"), F.lit(True)).otherwise(error.cast("boolean"))
+    return typed.where(keep)
 
 
 def stamp_missing_times(events: DataFrame, now_ms: Column | int, ts: str = "ts_ms") -> DataFrame:
