@@ -31,6 +31,16 @@ def total_actions_per_user(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(F.count(F.lit(1)).alias("num_actions"))
 
 
+def user_share_of_messages(totals: DataFrame) -> DataFrame:
+    """Each user's share of all valid events, to spot a hot key before it skews a job.
+
+    The overall total is a scalar subquery, computed once by its own small aggregation and
+    used as a value, so no row is joined with another and nothing goes through one task.
+    """
+    overall = totals.select(F.sum("num_actions")).scalar()
+    return totals.select("user_id", "num_actions", (F.col("num_actions") / overall).cast("double").alias("share"))
+
+
 def partial_counts(events: DataFrame, part: str) -> DataFrame:
     """Counts per user within each value of ``part`` (for example one per reader)."""
     return events.groupBy(part, "user_id").agg(F.count(F.lit(1)).alias("num_actions"))

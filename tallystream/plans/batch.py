@@ -122,6 +122,11 @@ def _valid_with_receiver(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.valid_events(_messages(spark, data_dir), columns=["receiver", "user_id"])
 
 
+def user_share_of_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's count of valid events and share of all valid events."""
+    return counts.user_share_of_messages(_totals(spark, data_dir))
+
+
 def approx_users_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per arrival batch (HyperLogLog++)."""
     cfg = JobConfig.from_session(spark)

@@ -90,3 +90,8 @@ def test_two_level_windows_do_not_recompute_their_input(spark, folder):
     assert running.count("parseJson") == 0 and running.count("FileScan") == 2
     regressions = plan(batch.find_total_regressions(spark, folder))
     assert regressions.count("FileScan") == 1 and "ReusedExchange" in regressions
+
+
+def test_user_share_reads_the_archive_once(spark, folder):
+    text = plan(batch.user_share_of_messages(spark, folder))
+    assert text.count("FileScan") == 1 and "ReusedExchange" in text and text.count("parseJson") == 1
