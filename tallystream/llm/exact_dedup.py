@@ -38,9 +38,10 @@ def group_equal_texts(docs: DataFrame, text: str = "text", id: str = "doc_id") -
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.withColumns({"_bytes": F.length(body), "_slice": F.substring(body, 1, FIRST_BYTES)})
     keys = ["_bytes", "_slice"]
-    # The only pass that moves whole rows. Row numbers hold from here on, as they are written.
+    # The only pass that moves whole rows, as a merge join at every size: Spark can split a hot
+    # group's rows there. Row numbers hold from here on, as they are written.
     table = stored(
-        keyed.join(_split(keyed, keys), keys, "left").drop("_slice").withColumn("_row", F.monotonically_increasing_id()),
+        keyed.join(_split(keyed, keys).hint("merge"), keys, "left").drop("_slice").withColumn("_row", F.monotonically_increasing_id()),
         "radix-rows",
     )
     shared = table.where(F.col("_next").isNotNull())
@@ -68,12 +69,20 @@ def group_equal_texts(docs: DataFrame, text: str = "text", id: str = "doc_id") -
         F.max(F.struct("_id", "_row")).alias("_best"), F.count("*").alias("_size")
     )
     copies = members.join(best, ["_round", "_group"]).select("_row", "_best", "_size").where("_size > 1")
-    alone = F.col("_size").isNull()
-    return table.join(copies, "_row", "left").select(
+    single = table.where(F.col("_next").isNull()).select(
         *docs.columns,
-        F.when(alone, F.col(id)).otherwise(F.col("_best._id")).alias("keep_id"),
-        F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | (F.col("_best._row") == F.col("_row"))).alias("kept"),
+        F.col(id).alias("keep_id"),
+        F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"),
+    )
+    alone = F.col("_size").isNull()  # split off in a later round
+    return single.unionByName(
+        table.where(F.col("_next").isNotNull()).join(copies, "_row", "left").select(
+            *docs.columns,
+            F.when(alone, F.col(id)).otherwise(F.col("_best._id")).alias("keep_id"),
+            F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
+            (alone | (F.col("_best._row") == F.col("_row"))).alias("kept"),
+        )
     )
 
 
