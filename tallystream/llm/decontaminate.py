@@ -8,6 +8,7 @@ original text. The corpus is never shuffled.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ _WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 _TO_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
-_automata: dict[int, tuple] = {}
+_automata: dict[str, tuple] = {}
 
 
 def words(text: bytes) -> list[bytes]:
@@ -67,7 +68,7 @@ class _Shared:
 
     def __init__(self, spark: SparkSession, value: list):
         self.sent = spark.sparkContext.broadcast(value)
-        self.id = id(self.sent)
+        self.id = uuid.uuid4().hex
 
     @property
     def value(self) -> list:
