@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.corpus import ascii_lower, read_corpus
+from tallystream.llm.corpus import ascii_lower, read_corpus, stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 MIN_CHARS = 20
@@ -47,10 +47,13 @@ def drop_repeated_lines(
         # Two independent 64-bit hashes: no collisions to expect among trillions of lines.
         .select("_id", "_text", "_pos", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2"))
     )
-    repeated = (
+    # Written first, so that both sides of the join below are plain reads: only then can Spark
+    # split the rows of a very frequent line.
+    repeated = stored(
         lines.groupBy("_h1", "_h2", "_id").agg(F.lit(1).alias("_one"))
         .groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.max("_id").alias("_last"))
-        .where(F.col("_n") >= min_documents).drop("_n")
+        .where(F.col("_n") >= min_documents).drop("_n"),
+        "repeated-lines",
     )
     dropped = (
         lines.join(repeated, ["_h1", "_h2"]).where(~F.col("_id").eqNullSafe(F.col("_last")))
