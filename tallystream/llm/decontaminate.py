@@ -27,7 +27,7 @@ SPANS = "array<struct<item_id:{}, first_word:int, last_word:int, start:int, end:
 
 # Words are runs of 0-9, letters and everything outside ASCII. In UTF-8 all bytes from 0x80 on
 # belong to the latter, so bytes can be mapped without decoding them.
-_WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+_WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _TO_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
