@@ -133,7 +133,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", id: str
     )
     swaps = stored(written.groupBy("_id", "_text").agg(F.array_sort(F.collect_list("_swap")).alias("_swaps")), "replacements")
     rows = docs.withColumns({"_row_id": F.col(id), "_row_text": F.xxhash64(text)})
-    rows = rows.join(swaps, F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_text") == F.col("_text")), "left")
+    # A merge join at every size, so that a run's needs follow its input.
+    rows = rows.join(swaps.hint("merge"), F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_text") == F.col("_text")), "left")
     between = F.split(text, ANY, -1)
     new = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("_swaps._new"), i), F.lit("")))), "")
     changed = F.when(F.col("_swaps").isNull(), F.col(text)).otherwise(new)
