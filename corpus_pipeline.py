@@ -33,8 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies. Rows that repeat an id and text share its fate."""
-    lost = group_near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("_node"))
+    lost = group_near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("__id"), F.col("node").alias("__node"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("__node"))
     return docs.join(lost, same, "left_anti")
 
 

@@ -22,8 +22,8 @@ GROWTH = 32
 
 def _split(rows: DataFrame, keys: list[str]) -> DataFrame:
     """A new label for every group of ``keys`` with more than one row."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    return stored(groups.withColumn("_next", F.monotonically_increasing_id()), "radix-groups")
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("__n")).where("__n > 1").drop("__n")
+    return stored(groups.withColumn("__next", F.monotonically_increasing_id()), "radix-groups")
 
 
 def group_equal_texts(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -36,52 +36,52 @@ def group_equal_texts(docs: DataFrame, text: str = "text", id: str = "doc_id") -
     """
     docs = docs.drop("keep_id", "group_size", "kept")
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    keyed = docs.withColumns({"_bytes": F.length(body), "_slice": F.substring(body, 1, FIRST_BYTES)})
-    keys = ["_bytes", "_slice"]
+    keyed = docs.withColumns({"__bytes": F.length(body), "__slice": F.substring(body, 1, FIRST_BYTES)})
+    keys = ["__bytes", "__slice"]
     # The only pass that moves whole rows, as a merge join at every size: Spark can split a hot
     # group's rows there. Row numbers hold from here on, as they are written.
     table = stored(
-        keyed.join(_split(keyed, keys).hint("merge"), keys, "left").drop("_slice").withColumn("_row", F.monotonically_increasing_id()),
+        keyed.join(_split(keyed, keys).hint("merge"), keys, "left").drop("__slice").withColumn("__row", F.monotonically_increasing_id()),
         "radix-rows",
     )
-    shared = table.where(F.col("_next").isNotNull())
-    open_rows = shared.select("_row", F.col("_next").alias("_group"), "_bytes")
-    longest = shared.agg(F.max("_bytes")).first()[0] or 0
+    shared = table.where(F.col("__next").isNotNull())
+    open_rows = shared.select("__row", F.col("__next").alias("__group"), "__bytes")
+    longest = shared.agg(F.max("__bytes")).first()[0] or 0
     ended, offset, width = [], FIRST_BYTES, FIRST_BYTES * GROWTH
     while offset < longest:
-        ended.append(open_rows.where(F.col("_bytes") <= offset).select("_row", "_group"))
-        slices = shared.where(F.col("_bytes") > offset).select("_row", F.substring(body, offset + 1, width).alias("_slice"))
-        rows = open_rows.where(F.col("_bytes") > offset).join(slices, "_row")
-        keys = ["_group", "_slice"]
+        ended.append(open_rows.where(F.col("__bytes") <= offset).select("__row", "__group"))
+        slices = shared.where(F.col("__bytes") > offset).select("__row", F.substring(body, offset + 1, width).alias("__slice"))
+        rows = open_rows.where(F.col("__bytes") > offset).join(slices, "__row")
+        keys = ["__group", "__slice"]
         open_rows = stored(
-            rows.join(_split(rows, keys), keys).select("_row", F.col("_next").alias("_group"), "_bytes"), "radix-open"
+            rows.join(_split(rows, keys), keys).select("__row", F.col("__next").alias("__group"), "__bytes"), "radix-open"
         )
         offset, width = offset + width, width * GROWTH
-    ended.append(open_rows.select("_row", "_group"))
+    ended.append(open_rows.select("__row", "__group"))
 
     # Labels are unique within a round only, so the round is part of the final one.
     members = None
     for i, part in enumerate(ended):
-        part = part.withColumn("_round", F.lit(i))
+        part = part.withColumn("__round", F.lit(i))
         members = part if members is None else members.unionByName(part)
-    members = stored(members.join(shared.select("_row", F.col(id).alias("_id")), "_row"), "radix-members")
-    best = members.groupBy("_round", "_group").agg(
-        F.max(F.struct("_id", "_row")).alias("_best"), F.count("*").alias("_size")
+    members = stored(members.join(shared.select("__row", F.col(id).alias("__id")), "__row"), "radix-members")
+    best = members.groupBy("__round", "__group").agg(
+        F.max(F.struct("__id", "__row")).alias("__best"), F.count("*").alias("__size")
     )
-    copies = members.join(best, ["_round", "_group"]).select("_row", "_best", "_size").where("_size > 1")
-    single = table.where(F.col("_next").isNull()).select(
+    copies = members.join(best, ["__round", "__group"]).select("__row", "__best", "__size").where("__size > 1")
+    single = table.where(F.col("__next").isNull()).select(
         *docs.columns,
         F.col(id).alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
     )
-    alone = F.col("_size").isNull()  # split off in a later round
+    alone = F.col("__size").isNull()  # split off in a later round
     return single.unionByName(
-        table.where(F.col("_next").isNotNull()).join(copies, "_row", "left").select(
+        table.where(F.col("__next").isNotNull()).join(copies, "__row", "left").select(
             *docs.columns,
-            F.when(alone, F.col(id)).otherwise(F.col("_best._id")).alias("keep_id"),
-            F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-            (alone | (F.col("_best._row") == F.col("_row"))).alias("kept"),
+            F.when(alone, F.col(id)).otherwise(F.col("__best.__id")).alias("keep_id"),
+            F.coalesce("__size", F.lit(1)).cast("long").alias("group_size"),
+            (alone | (F.col("__best.__row") == F.col("__row"))).alias("kept"),
         )
     )
 

@@ -39,42 +39,42 @@ def drop_repeated_lines(
     """
     docs = docs.drop("n_lines", "n_dropped").withColumn(text, F.coalesce(F.col(text), F.lit("")))
     names = docs.columns
-    this = {"_id": F.col(id), "_text": F.xxhash64(text)}  # a row, also where an id repeats
+    this = {"__id": F.col(id), "__text": F.xxhash64(text)}  # a row, also where an id repeats
     lines = (
-        docs.select(*(c.alias(n) for n, c in this.items()), F.posexplode(F.split(text, "\n", -1)).alias("_pos", "_line"))
-        .select("_id", "_text", "_pos", line_key(F.col("_line")).alias("_key"))
-        .where(F.char_length("_key") >= min_chars)
+        docs.select(*(c.alias(n) for n, c in this.items()), F.posexplode(F.split(text, "\n", -1)).alias("__pos", "__line"))
+        .select("__id", "__text", "__pos", line_key(F.col("__line")).alias("__key"))
+        .where(F.char_length("__key") >= min_chars)
         # Two independent 64-bit hashes: no collisions to expect among trillions of lines.
-        .select("_id", "_text", "_pos", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2"))
+        .select("__id", "__text", "__pos", F.xxhash64("__key").alias("__h1"), F.xxhash64(F.lit(1), "__key").alias("__h2"))
     )
     # Written first, so that both sides of the join below are plain reads: only then can Spark
     # split the rows of a very frequent line.
     repeated = stored(
-        lines.groupBy("_h1", "_h2", "_id").agg(F.lit(1).alias("_one"))
-        .groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.max("_id").alias("_last"))
-        .where(F.col("_n") >= min_documents).drop("_n"),
+        lines.groupBy("__h1", "__h2", "__id").agg(F.lit(1).alias("__one"))
+        .groupBy("__h1", "__h2").agg(F.count("*").alias("__n"), F.max("__id").alias("__last"))
+        .where(F.col("__n") >= min_documents).drop("__n"),
         "repeated-lines",
     )
     dropped = (
-        lines.join(repeated, ["_h1", "_h2"]).where(~F.col("_id").eqNullSafe(F.col("_last")))
-        .groupBy("_id", "_text").agg(F.sort_array(F.collect_set("_pos")).alias("_cuts"))
+        lines.join(repeated, ["__h1", "__h2"]).where(~F.col("__id").eqNullSafe(F.col("__last")))
+        .groupBy("__id", "__text").agg(F.sort_array(F.collect_set("__pos")).alias("__cuts"))
     )
-    rows = docs.withColumns({"_row_id": F.col(id), "_row_text": F.xxhash64(text)}).join(
-        dropped, F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_text") == F.col("_text")), "left"
+    rows = docs.withColumns({"__row_id": F.col(id), "__row_text": F.xxhash64(text)}).join(
+        dropped, F.col("__row_id").eqNullSafe(F.col("__id")) & (F.col("__row_text") == F.col("__text")), "left"
     )
     # The runs of lines between two cuts are sliced out, so the work is linear in the lines.
-    parts = rows.withColumn("_lines", F.split(text, "\n", -1)).withColumn("n_lines", F.size("_lines").cast("long"))
-    ends = F.concat(F.array(F.lit(-1)), F.col("_cuts"), F.array(F.col("n_lines").cast("int")))
-    parts = parts.withColumn("_ends", ends)
+    parts = rows.withColumn("__lines", F.split(text, "\n", -1)).withColumn("n_lines", F.size("__lines").cast("long"))
+    ends = F.concat(F.array(F.lit(-1)), F.col("__cuts"), F.array(F.col("n_lines").cast("int")))
+    parts = parts.withColumn("__ends", ends)
     runs = F.transform(
-        F.sequence(F.lit(0), F.size("_cuts")),
-        lambda i: F.slice("_lines", F.get("_ends", i) + 2, F.get("_ends", i + 1) - F.get("_ends", i) - 1),
+        F.sequence(F.lit(0), F.size("__cuts")),
+        lambda i: F.slice("__lines", F.get("__ends", i) + 2, F.get("__ends", i + 1) - F.get("__ends", i) - 1),
     )
-    kept = F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(runs), "\n"))
+    kept = F.when(F.col("__cuts").isNull(), F.col(text)).otherwise(F.array_join(F.flatten(runs), "\n"))
     return parts.select(
         *(kept.alias(text) if n == text else F.col(n) for n in names),
         "n_lines",
-        F.coalesce(F.size("_cuts"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("__cuts"), F.lit(0)).cast("long").alias("n_dropped"),
     ).withColumn("n_dropped", F.greatest("n_dropped", F.lit(0).cast("long")))
 
 

@@ -124,23 +124,23 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", id: str
     """
     docs = docs.drop("n_replaced")
     names = docs.columns
-    found = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("_all"))
-    mentions = found.where(F.size("_all") > 0).dropDuplicates(["_id", "_text"]).select("_id", "_text", F.posexplode("_all").alias("_at", "_mention"))
-    mentions = mentions.withColumn("kind", _kind(F.col("_mention")))
-    mentions = stored(mentions.withColumn("entity", _entity(F.col("kind"), F.col("_mention"))), "personal-mentions")
+    found = docs.select(F.col(id).alias("__id"), F.xxhash64(text).alias("__text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("__all"))
+    mentions = found.where(F.size("__all") > 0).dropDuplicates(["__id", "__text"]).select("__id", "__text", F.posexplode("__all").alias("__at", "__mention"))
+    mentions = mentions.withColumn("kind", _kind(F.col("__mention")))
+    mentions = stored(mentions.withColumn("entity", _entity(F.col("kind"), F.col("__mention"))), "personal-mentions")
     written = mentions.join(assign_surrogates(mentions, key), ["kind", "entity"]).select(
-        "_id", "_text", F.struct("_at", _in_format(F.col("kind"), F.col("_mention"), F.col("surrogate")).alias("_new")).alias("_swap")
+        "__id", "__text", F.struct("__at", _in_format(F.col("kind"), F.col("__mention"), F.col("surrogate")).alias("__new")).alias("__swap")
     )
-    swaps = stored(written.groupBy("_id", "_text").agg(F.array_sort(F.collect_list("_swap")).alias("_swaps")), "replacements")
-    rows = docs.withColumns({"_row_id": F.col(id), "_row_text": F.xxhash64(text)})
+    swaps = stored(written.groupBy("__id", "__text").agg(F.array_sort(F.collect_list("__swap")).alias("__swaps")), "replacements")
+    rows = docs.withColumns({"__row_id": F.col(id), "__row_text": F.xxhash64(text)})
     # A merge join at every size, so that a run's needs follow its input.
-    rows = rows.join(swaps.hint("merge"), F.col("_row_id").eqNullSafe(F.col("_id")) & (F.col("_row_text") == F.col("_text")), "left")
+    rows = rows.join(swaps.hint("merge"), F.col("__row_id").eqNullSafe(F.col("__id")) & (F.col("__row_text") == F.col("__text")), "left")
     between = F.split(text, ANY, -1)
-    new = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("_swaps._new"), i), F.lit("")))), "")
-    changed = F.when(F.col("_swaps").isNull(), F.col(text)).otherwise(new)
+    new = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("__swaps.__new"), i), F.lit("")))), "")
+    changed = F.when(F.col("__swaps").isNull(), F.col(text)).otherwise(new)
     return rows.select(
         *(changed.alias(text) if n == text else F.col(n) for n in names),
-        F.when(F.col("_swaps").isNull(), 0).otherwise(F.size("_swaps")).cast("long").alias("n_replaced"),
+        F.when(F.col("__swaps").isNull(), 0).otherwise(F.size("__swaps")).cast("long").alias("n_replaced"),
     )
 
 

@@ -51,7 +51,7 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
     total = known.count()
     if total > most:
         known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(1_000_000 * most / total))
-    return docs.join(F.broadcast(known), F.col("doc_id") == F.col("_id")).select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id")).select("text", "label")
 
 
 def best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
