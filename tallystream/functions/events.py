@@ -24,11 +24,16 @@ EVENT_FIELDS = ("user_id", "event_type", "ts_ms")
 _JSON_INTEGER = "BIGINT"
 _JSON_NULL = "VOID"
 _JSON_STRING = "STRING"
+_END = "~end of body~"
 
 
 def parse_body(payload: Column) -> Column:
-    """VARIANT of ``[payload]``, or null when that is not valid JSON (duplicate keys included)."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    """VARIANT of ``[payload, end mark]``, or null when that is not valid JSON (duplicate keys included).
+
+    The parser ignores what follows the first value. A payload that closes the array itself
+    therefore loses the end mark, which tells it from a single object.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
 
 
 def _get(body: Column, path: str, type_: str = "variant") -> Column:
@@ -51,7 +56,7 @@ def body_fields(body: Column, payload: Column) -> dict[str, Column]:
     ts_t = F.schema_of_variant(ts_v)
     user_id = _get(body, ".userId", "int")
     ends_with_brace = payload.rlike(r"\}[ \t\r\n]*$")
-    single = F.variant_get(body, "$[1]", "variant").isNull()
+    single = F.coalesce(F.try_variant_get(body, "$[1]", "string") == _END, F.lit(False))
 
     valid = (
         body.isNotNull()

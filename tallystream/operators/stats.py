@@ -200,11 +200,15 @@ def compact_changelog(
 def latest_batch_changes(changes: DataFrame, query_id: str | None = None, batch_id: int | None = None) -> DataFrame:
     """The changes of one micro-batch, one row per key (latest ``emitted``, then greatest total).
 
-    Without ``query_id``/``batch_id`` the newest batch in the log is taken, found by a
-    one-row aggregate that is joined back (broadcast), never collected.
+    ``query_id`` and ``batch_id`` each narrow the log if given; the newest batch of what
+    remains is taken, found by a one-row aggregate that is joined back (broadcast).
     """
+    if query_id is not None:
+        changes = changes.where(F.col("query_id") == query_id)
+    if batch_id is not None:
+        changes = changes.where(F.col("batch_id") == batch_id)
     if query_id is not None and batch_id is not None:
-        rows = changes.where((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id))
+        rows = changes
     else:
         newest = changes.agg(
             F.max_by(F.struct("query_id", "batch_id"), F.struct("emitted", "batch_id", "query_id")).alias("b")

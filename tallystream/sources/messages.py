@@ -35,10 +35,10 @@ def read_messages(
     """
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(schemas.MESSAGES).format(fmt).options(**(options or {}))
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if stream and max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
 
 

@@ -56,10 +56,11 @@ def read_stats(spark: SparkSession, path: str, target: StatsTarget | None = None
     return df.select(*STATS_COLUMNS)
 
 
-def write_change_batch(changes: DataFrame, log: str, query_id: str, batch_id: int, *, files: int = 1) -> None:
+def write_change_batch(changes: DataFrame, log: str, query_id: str, batch_id: int, *, files: int | None = None) -> None:
     """Overwrite the log folder of one micro-batch with its changed totals (idempotent)."""
     cols = [c for c in CHANGE_LOG.fieldNames() if c not in ("query_id", "batch_id")]
-    changes.select(*cols).repartition(files).write.mode("overwrite").parquet(
+    rows = changes.select(*cols)
+    (rows.coalesce(files) if files else rows).write.mode("overwrite").parquet(
         f"{log}/query_id={query_id}/batch_id={batch_id}"
     )
 
@@ -68,7 +69,9 @@ def read_change_log(spark: SparkSession, log: str) -> DataFrame:
     """All changes in a log folder, with ``query_id`` and ``batch_id`` from the folder names."""
     try:
         return spark.read.schema(CHANGE_LOG).option("basePath", log).parquet(log)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CHANGE_LOG)
 
 

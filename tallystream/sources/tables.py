@@ -29,7 +29,9 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | s
     """A Parquet folder a job wrote, or an empty table when no batch wrote to it yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -61,12 +63,14 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of a table's files in ``folder``, in bounded portions per trigger.
 
-    A file source watches a folder, so the table is selected with a glob on its file name;
-    new files that match are picked up as they land. Offsets are kept in the checkpoint.
+    The path is a glob that only the table matches, because a file source accepts a single
+    file only that way; a table that is a folder of files is read alike. New files are picked
+    up as they land. Offsets are kept in the checkpoint. A limit in bytes replaces the one in
+    files, since Spark takes only one.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.parquet(folder)
+    elif max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
