@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm.corpus import read_corpus, stored
-from tallystream.llm.wordbatch import Words, best_cut, hashed, labelled_rows, moved, split_words
+from tallystream.llm.wordbatch import Words, best_cut, hashed, labelled_rows, moved, slices, split_words
 
 LABELLED_ROWS = 20_000
 PREFIXES = (6, 5, 4)
@@ -50,7 +50,7 @@ def count_letters(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(28**3)
-        for batch in batches:
+        for batch in slices(batches):
             words = split_words(batch.column(0))
             if not len(words.distinct):
                 continue
@@ -156,8 +156,8 @@ def learn_words(rows: DataFrame, restorer, base: float) -> tuple[np.ndarray, np.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = lru_cache(100_000)(restorer.value.restore)
-        for batch in batches:
+        restore = lru_cache(20_000)(restorer.value.restore)
+        for batch in slices(batches):
             words = restored_words(batch.column("text"), restore)
             weight, toxic = batch.column("weight").to_numpy(), batch.column("label").to_numpy()
             keys, local = np.unique(np.concatenate(_features(words.distinct)), return_inverse=True)
@@ -194,9 +194,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") ->
 
 def _add_score(docs: DataFrame, text: str, restorer, model, base: float) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = lru_cache(100_000)(restorer.value.restore)
+        restore = lru_cache(20_000)(restorer.value.restore)
         keys, odds = model.value
-        for batch in batches:
+        for batch in slices(batches):
             words = restored_words(batch.column(text), restore)
             value, open_ = np.full(len(words.distinct), base / 2), np.ones(len(words.distinct), bool)
             for feature in _features(words.distinct) if len(keys) else ():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,13 @@ class Words:
         return np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds the memory that their words take."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def split_words(texts: pa.Array) -> Words:
     """White-space separated words; null and empty texts have none."""
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
