@@ -66,7 +66,7 @@ class JobConfig:
     window_seconds: int = 86400  # daily arrival batches for reports over a month of data
     cut_ms: int = 1773532800000  # 2026-03-15T00:00:00Z
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int = 1000
 
     @property
     def target(self) -> StatsTarget:

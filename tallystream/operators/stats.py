@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.config import StatsTarget
-from tallystream.operators.sizing import DEFAULT_BROADCAST_ROWS, at_most
 from tallystream.schemas import KEY, PREFIX, STATS_COLUMNS
 
 
@@ -73,35 +72,14 @@ def lookup_or_default(
     )
 
 
-def _upserted(stats: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-    joined = stats.join(changes, KEY, how)
-    hit = F.col("_hit").isNotNull()
-    return joined.select(
-        *KEY,
-        F.when(hit, F.col("_new_n")).otherwise(F.col("num_actions")).alias("num_actions"),
-        F.when(hit, F.col("_new_u")).otherwise(F.col("updated")).alias("updated"),
-        "note",
-        "tier",
-    )
-
-
-def upsert_stats(
-    stats: DataFrame,
-    changes: DataFrame,
-    updated: Column | int,
-    *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def upsert_stats(stats: DataFrame, changes: DataFrame, updated: Column | int) -> DataFrame:
     """Apply changed totals to the stats table and return the whole new table.
 
     For each changed key ``num_actions`` is set (not added) and ``updated`` set to
     ``updated`` (epoch ms, or a column of ``changes``); missing keys are inserted with null
     properties; every other row and property is kept and nothing is deleted. ``changes``
-    must hold one row per key. Applying the same changes twice gives the same table.
-
-    A change set of at most ``broadcast_rows`` rows is broadcast, so the table is read
-    twice map-side and never shuffled; a larger one (or ``broadcast_rows=0``, which skips
-    the size check) goes through one full outer join.
+    must hold one row per key. Applying the same changes twice gives the same table. One full
+    outer join does it, so both inputs are computed once.
     """
     upd = updated if isinstance(updated, Column) else _ms_to_ts(updated)
     marked = changes.select(
@@ -110,19 +88,14 @@ def upsert_stats(
         upd.cast("timestamp").alias("_new_u"),
         F.lit(True).alias("_hit"),
     )
-    stats = stats.select(*STATS_COLUMNS)
-    if broadcast_rows <= 0 or not at_most(marked, broadcast_rows):
-        return _upserted(stats, marked, "full")
-    existing = _upserted(stats, F.broadcast(marked), "left")
-    matched = stats.select(*KEY).join(F.broadcast(marked.select(*KEY)), KEY, "left_semi")
-    fresh = marked.join(F.broadcast(matched), KEY, "left_anti").select(
+    hit = F.col("_hit").isNotNull()
+    return stats.select(*STATS_COLUMNS).join(marked, KEY, "full").select(
         *KEY,
-        F.col("_new_n").alias("num_actions"),
-        F.col("_new_u").alias("updated"),
-        F.lit(None).cast("string").alias("note"),
-        F.lit(None).cast("string").alias("tier"),
+        F.when(hit, F.col("_new_n")).otherwise(F.col("num_actions")).alias("num_actions"),
+        F.when(hit, F.col("_new_u")).otherwise(F.col("updated")).alias("updated"),
+        "note",
+        "tier",
     )
-    return existing.unionByName(fresh)
 
 
 def upsert_target_totals(stats: DataFrame, totals: DataFrame, target: StatsTarget, now_ms: Column | int) -> DataFrame:
@@ -168,14 +141,15 @@ def updated_rows(stats: DataFrame, totals: DataFrame, target: StatsTarget, now_m
     )
 
 
-def latest_per_key(changes: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
-    """For each key, the ``keep`` columns of its greatest row by ``order`` (lexicographic).
+def latest_per_key(changes: DataFrame, order: list[str], keep: list[str], per: tuple[str, ...] = ()) -> DataFrame:
+    """For each key (and value of ``per``), the ``keep`` columns of its greatest row by
+    ``order`` (lexicographic).
 
     ``max_by`` over a struct is an ordinary aggregate, so replays and hot keys are combined
     map-side before the shuffle.
     """
     best = F.max_by(F.struct(*keep), F.struct(*order))
-    return changes.groupBy(*KEY).agg(best.alias("_best")).select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in keep])
+    return changes.groupBy(*KEY, *per).agg(best.alias("_best")).select(*KEY, *per, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
 def compact_changelog(
@@ -194,7 +168,27 @@ def compact_changelog(
     keep = ["num_actions"] if updated == "num_actions" else ["num_actions", updated]
     latest = latest_per_key(changes, list(order), keep)
     # The latest changes are grouped by key already, so the full join shuffles only the table.
-    return upsert_stats(stats, latest, F.col(updated), broadcast_rows=0)
+    return upsert_stats(stats, latest, F.col(updated))
+
+
+def add_run_totals(stats: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stats table with the totals of all runs in a change log added to the stored ones.
+
+    For runs that each counted from zero over messages of their own, as after restarts without
+    a checkpoint. ``stats`` is the table from before the first of them; a missing row or value
+    counts 0. A run's total is that of its greatest batch, so replayed rows change nothing.
+    """
+    last = F.max_by("num_actions", F.struct("batch_id", "emitted", "num_actions"))
+    runs = changes.groupBy(*KEY, "query_id").agg(last.alias("_run"), F.max("emitted").alias("_emitted"))
+    counted = runs.groupBy(*KEY).agg(F.sum("_run").alias("_counted"), F.max("_emitted").alias("_emitted"))
+    hit = F.col("_counted").isNotNull()
+    return stats.select(*STATS_COLUMNS).join(counted, KEY, "full").select(
+        *KEY,
+        F.when(hit, F.coalesce("num_actions", F.lit(0)) + F.col("_counted")).otherwise(F.col("num_actions")).alias("num_actions"),
+        F.when(hit, F.col("_emitted")).otherwise(F.col("updated")).alias("updated"),
+        "note",
+        "tier",
+    )
 
 
 def latest_batch_changes(changes: DataFrame, query_id: str | None = None, batch_id: int | None = None) -> DataFrame:

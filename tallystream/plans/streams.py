@@ -14,7 +14,7 @@ from tallystream.schemas import MESSAGES
 from tallystream.operators import ingest, publish, stats
 from tallystream.plans.batch import publish_to
 from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
-from tallystream.sources.stats_store import compact_store, read_change_log, read_stats
+from tallystream.sources.stats_store import current_stats, read_change_log, read_stats, write_stats_partitioned
 from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, stream_table
 from tallystream.streaming import counter
 from tallystream.streaming.streams import (
@@ -38,7 +38,7 @@ def _messages_stream(spark: SparkSession, data_dir: str, cfg: JobConfig) -> Data
 def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quarantine: bool = True):
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "action-counter")
-    run = _run_counter(spark, data_dir, cfg, run_dir, strict=strict, quarantine=quarantine)
+    run = _run_counter(spark, _messages_stream(spark, data_dir, cfg), cfg, run_dir, strict=strict, quarantine=quarantine)
     return cfg, run
 
 
@@ -47,10 +47,10 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _run_counter(spark, data_dir, cfg, run_dir, *, strict, quarantine):
+def _run_counter(spark, stream, cfg, run_dir, *, strict, quarantine):
     run = counter.run_action_counter(
         spark,
-        _messages_stream(spark, data_dir, cfg),
+        stream,
         change_log=f"{run_dir}/changes",
         checkpoint=f"{run_dir}/checkpoint",
         target=cfg.target,
@@ -65,7 +65,8 @@ def _run_counter(spark, data_dir, cfg, run_dir, *, strict, quarantine):
 def _compacted(spark: SparkSession, data_dir: str, change_log: str) -> DataFrame:
     """Fold the run's change log into the stored table, write it as a new base, read it back."""
     out = f"{change_log.rsplit('/', 1)[0]}/stats"
-    compact_store(spark, read_table(spark, data_dir, "user_stats"), change_log, out)
+    table = current_stats(read_table(spark, data_dir, "user_stats"), read_change_log(spark, change_log))
+    write_stats_partitioned(table, out)
     return read_stats(spark, out)
 
 
@@ -84,6 +85,15 @@ def run_action_counter_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compacted(spark, data_dir, run.change_log)
 
 
+def count_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming counter over actions that are typed already, without queue messages; its
+    changed totals are folded into the stored table, which is returned."""
+    cfg = JobConfig.from_session(spark)
+    actions = stream_table(spark, data_dir, "outgoing_actions", max_files_per_trigger=cfg.max_files_per_trigger)
+    run = _run_counter(spark, actions, cfg, new_run_dir(spark, "typed-counter"), strict=False, quarantine=False)
+    return _compacted(spark, data_dir, run.change_log)
+
+
 def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of the streaming all-time count per user (the last total each user got)."""
     _, run = _count(spark, data_dir, quarantine=False)
@@ -155,7 +165,7 @@ def ingest_action_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _EVENTS_WITH_BATCH = (
     "message_id STRING, ack_id STRING, publish_time TIMESTAMP, user_id INT, event_type STRING, ts_ms BIGINT,"
-    " batch_id BIGINT"
+    " query_id STRING, batch_id BIGINT"
 )
 
 

@@ -23,7 +23,7 @@ def read_messages(
     *,
     stream: bool = False,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
     max_bytes_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from tallystream.config import StatsTarget
-from tallystream.operators.stats import compact_changelog
+from tallystream.operators.stats import compact_changelog, latest_per_key
 from tallystream.schemas import PREFIX, STATS_COLUMNS, USER_STATS
 
 # Folder names carry the key parts with a one-character prefix: Spark stores an empty
@@ -78,10 +78,11 @@ def read_change_log(spark: SparkSession, log: str) -> DataFrame:
 def current_stats(stats: DataFrame, changes: DataFrame) -> DataFrame:
     """The stats table as of the newest change: base folded with the log.
 
-    Changes are ordered by their write time, then batch id, so a later run wins even
-    when its batch ids restarted from 0.
+    Within a run the greatest batch number counts, whatever the clock said. Write times order
+    only the runs, so a later run wins even when its batch numbers restarted from 0.
     """
-    return compact_changelog(stats, changes, order=("emitted", "batch_id", "num_actions"), updated="updated")
+    last = latest_per_key(changes, ["batch_id", "emitted"], ["num_actions", "updated", "emitted"], per=("query_id",))
+    return compact_changelog(stats, last, order=("emitted", "query_id"), updated="updated")
 
 
 def compact_store(spark: SparkSession, base: DataFrame, log: str, out: str) -> None:
@@ -89,6 +90,8 @@ def compact_store(spark: SparkSession, base: DataFrame, log: str, out: str) -> N
     split by key prefix, as the new base.
 
     Folding the same changes into the new base again gives the same table, so a log can be
-    kept until its folders are retired; this function deletes nothing.
+    kept until its folders are retired; this function deletes nothing. A log that does not
+    exist is an error, since a mistyped path would otherwise write an unchanged table.
     """
-    write_stats_partitioned(current_stats(base, read_change_log(spark, log)), out)
+    changes = spark.read.schema(CHANGE_LOG).option("basePath", log).parquet(log)
+    write_stats_partitioned(current_stats(base, changes), out)

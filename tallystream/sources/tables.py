@@ -58,7 +58,7 @@ def stream_table(
     folder: str,
     name: str,
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
     max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a table's files in ``folder``, in bounded portions per trigger.

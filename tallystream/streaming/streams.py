@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from tallystream.operators.counts import assign_batches
@@ -21,6 +24,24 @@ def _trigger(available_now: bool, trigger_seconds: int) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
 
 
+def _start_batches(writer: DataStreamWriter, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Start ``writer`` with ``write(batch, folder)`` for each micro-batch.
+
+    The folder is named by the query's id, which its checkpoint keeps, and the batch number.
+    So a replayed batch overwrites itself, and a run on a new checkpoint overwrites nothing.
+    """
+    started, ids = threading.Event(), []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        started.wait()
+        write(batch, f"query_id={ids[0]}/batch_id={batch_id}")
+
+    query = writer.foreachBatch(write_batch).start()
+    ids.append(str(query.id))
+    started.set()
+    return query
+
+
 def sink_to_folder(
     stream: DataFrame,
     path: str,
@@ -58,27 +79,24 @@ def ingest_action_events(
     """Stream envelopes into a typed event table and a quarantine table.
 
     Each micro-batch is decoded and validated once, kept for its two writes, and written
-    into its own ``batch_id`` folder of each table, so a replayed batch overwrites itself.
+    into a folder of its own in each table, named by run and batch, so a replayed batch
+    overwrites itself and a run on a new checkpoint adds to what is there.
     Missing and undecodable bodies are dropped; events without a time get ``now_ms``.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_events(batch: DataFrame, folder: str) -> None:
         classified = classify_messages(batch).where(F.col("status").isin("valid", "bad"))
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             events = stamp_missing_times(classified.where(F.col("valid")), now_ms).select(*EVENT_COLUMNS)
-            events.write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
+            events.write.mode("overwrite").parquet(f"{events_path}/{folder}")
             bad = classified.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/{folder}")
         finally:
             classified.unpersist()
 
-    query = (
-        messages.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**_trigger(available_now, trigger_seconds))
-        .start()
-    )
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    query = _start_batches(writer.trigger(**_trigger(available_now, trigger_seconds)), write_events)
     if available_now:
         query.awaitTermination()
     return query
@@ -129,32 +147,35 @@ def heartbeat_by_arrival(
     if late_after:
         pairs = pairs.select(F.unix_millis(F.col("window.start")).alias("batch_ms"), "user_id")
 
-    def write_increments(batch: DataFrame, batch_id: int) -> None:
+    def write_increments(batch: DataFrame, folder: str) -> None:
         grown = batch.groupBy("batch_ms").agg(F.count(F.lit(1)).alias("new_users"))
-        grown.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        log.info("heartbeat micro-batch %d written to %s", batch_id, log_path)
+        grown.write.mode("overwrite").parquet(f"{log_path}/{folder}")
+        log.info("heartbeat micro-batch written to %s/%s", log_path, folder)
 
     writer = (
         pairs.writeStream.outputMode("append")
-        .foreachBatch(write_increments)
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(available_now, trigger_seconds))
     )
     with applied_at_start(spark, start_settings(spark, state_store, state_partitions)):
-        query = writer.start()
+        query = _start_batches(writer, write_increments)
     if available_now:
         query.awaitTermination()
     return query
 
 
 def read_heartbeat(spark: SparkSession, log_path: str) -> DataFrame:
-    """Distinct users per arrival batch from the increments written so far."""
-    log = read_parquet_or_empty(spark, log_path, "batch_ms BIGINT, new_users BIGINT, batch_id BIGINT")
+    """Distinct users per arrival batch from the increments written so far.
+
+    Figures of several runs add up, so give runs over the same messages a log of their own.
+    """
+    log = read_parquet_or_empty(spark, log_path, "batch_ms BIGINT, new_users BIGINT, query_id STRING, batch_id BIGINT")
     return log.groupBy("batch_ms").agg(F.sum("new_users").cast("bigint").alias("users_updated"))
 
 
 QUALITY_LOG = (
-    "batch_ms BIGINT, row_count BIGINT, null_data BIGINT, undecodable BIGINT, bad BIGINT, valid BIGINT, batch_id BIGINT"
+    "batch_ms BIGINT, row_count BIGINT, null_data BIGINT, undecodable BIGINT, bad BIGINT, valid BIGINT,"
+    " query_id STRING, batch_id BIGINT"
 )
 
 
@@ -179,26 +200,29 @@ def quality_by_arrival(
     """
     report = payload_quality_by_batch(assign_batches(classify_messages(messages), window_seconds))
 
-    def write_changed(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        log.info("quality micro-batch %d written to %s", batch_id, log_path)
+    def write_changed(batch: DataFrame, folder: str) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_path}/{folder}")
+        log.info("quality micro-batch written to %s/%s", log_path, folder)
 
     writer = (
         report.writeStream.outputMode("update")
-        .foreachBatch(write_changed)
         .option("checkpointLocation", checkpoint)
         .trigger(**_trigger(available_now, trigger_seconds))
     )
     with applied_at_start(spark, start_settings(spark, state_store, state_partitions)):
-        query = writer.start()
+        query = _start_batches(writer, write_changed)
     if available_now:
         query.awaitTermination()
     return query
 
 
 def read_quality(spark: SparkSession, log_path: str) -> DataFrame:
-    """The latest report row of each arrival batch from the log written so far."""
+    """The latest report of each arrival batch from the log written so far.
+
+    Figures of several runs add up, so give runs over the same messages a log of their own.
+    """
     log_rows = read_parquet_or_empty(spark, log_path, QUALITY_LOG)
     cols = ["row_count", "null_data", "undecodable", "bad", "valid"]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return log_rows.groupBy("batch_ms").agg(latest.alias("r")).select("batch_ms", *[F.col(f"r.{c}").alias(c) for c in cols])
+    runs = log_rows.groupBy("batch_ms", "query_id").agg(latest.alias("r"))
+    return runs.groupBy("batch_ms").agg(*[F.sum(f"r.{c}").cast("bigint").alias(c) for c in cols])

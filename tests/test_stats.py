@@ -53,8 +53,6 @@ def test_upsert_sets_inserts_keeps_and_is_idempotent(spark, table):
     assert len(got) == 6 == once.count()
     twice = stats.upsert_stats(once, changes, T2_MS)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
-    full = stats.upsert_stats(table, changes, T2_MS, broadcast_rows=0)
-    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, once.collect()))
 
 
 def test_target_upsert_and_lookup_match_exact_keys(spark, table):
