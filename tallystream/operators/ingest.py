@@ -86,6 +86,18 @@ def quarantined(messages: DataFrame) -> DataFrame:
     return _decodable(messages).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
+def checked_messages(messages: DataFrame, keep: list[str] = EVENT_COLUMNS) -> DataFrame:
+    """Valid and bad messages from one parse, told apart by ``status``.
+
+    Valid rows hold the columns ``keep`` and bad ones those of the quarantine; the others are
+    null. Written split by ``status``, both tables come from a single pass over the queue.
+    """
+    both = [c for c in keep if c in QUARANTINE_COLUMNS]
+    valid = [F.when(F.col("valid"), F.col(c)).alias(c) for c in keep if c not in both]
+    bad = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in QUARANTINE_COLUMNS if c not in both]
+    return _decodable(messages).select(*both, *valid, *bad, "status")
+
+
 def strict_events(messages: DataFrame, payload: str | None = None) -> DataFrame:
     """Typed events that fail the job on the first bad body, for pipelines that must not skip input.
 

@@ -28,6 +28,14 @@ def _valid_batched(spark: SparkSession, data_dir: str, cfg: JobConfig) -> DataFr
     return counts.assign_batches(_valid(spark, data_dir), cfg.window_seconds)
 
 
+def _checked_once(spark: SparkSession, data_dir: str, run_dir: str, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of all valid events. The archive is parsed once, into a table split
+    by ``status``, which holds the bad bodies too."""
+    checked = ingest.checked_messages(_messages(spark, data_dir), keep)
+    checked.write.partitionBy("status").parquet(f"{run_dir}/checked")
+    return spark.read.schema(checked.schema).parquet(f"{run_dir}/checked").where(F.col("status") == ingest.VALID).select(*keep)
+
+
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.total_actions_per_user(_valid(spark, data_dir))
 
@@ -223,9 +231,7 @@ def backfill_action_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "backfill")
-    messages = _messages(spark, data_dir)
-    ingest.quarantined(messages).write.parquet(f"{run_dir}/quarantine")
-    totals = counts.total_actions_per_user(ingest.valid_events(messages))
+    totals = counts.total_actions_per_user(_checked_once(spark, data_dir, run_dir, ["user_id"]))
     table = stats.upsert_target_totals(read_table(spark, data_dir, "user_stats"), totals, cfg.target, cfg.now_ms)
     write_stats_partitioned(table, f"{run_dir}/stats")
     return read_stats(spark, f"{run_dir}/stats")
@@ -283,8 +289,7 @@ def republish_canonical_messages(spark: SparkSession, data_dir: str) -> DataFram
     quarantined and missing ones dropped."""
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "republish")
-    messages = _messages(spark, data_dir)
-    ingest.quarantined(messages).write.parquet(f"{run_dir}/quarantine")
-    canonical = publish.canonical_messages(ingest.valid_events(messages, cfg.now_ms))
+    events = _checked_once(spark, data_dir, run_dir, ingest.EVENT_COLUMNS)
+    canonical = publish.canonical_messages(ingest.stamp_missing_times(events, cfg.now_ms))
     write_messages(as_messages(canonical, publish_time=F.col("publish_time")), f"{run_dir}/outbox")
     return read_messages(spark, f"{run_dir}/outbox").select("message_id", "data")

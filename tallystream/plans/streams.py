@@ -13,6 +13,7 @@ from tallystream.config import JobConfig, new_run_dir
 from tallystream.schemas import MESSAGES
 from tallystream.operators import ingest, publish, stats
 from tallystream.plans.batch import publish_to
+from tallystream.sources.chunked import FolderStore
 from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
 from tallystream.sources.stats_store import current_stats, read_change_log, read_stats, write_stats_partitioned
 from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, stream_table
@@ -36,10 +37,17 @@ def _messages_stream(spark: SparkSession, data_dir: str, cfg: JobConfig) -> Data
 
 
 def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quarantine: bool = True):
+    """Count the queued messages. With ``quarantine``, a first stream decodes and checks each
+    message once, into a table split into valid and bad ones, and the counter reads the former."""
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "action-counter")
-    run = _run_counter(spark, _messages_stream(spark, data_dir, cfg), cfg, run_dir, strict=strict, quarantine=quarantine)
-    return cfg, run
+    messages = _messages_stream(spark, data_dir, cfg)
+    if quarantine and not strict:
+        checked = ingest.checked_messages(messages, ["user_id"])
+        sink_to_folder(checked, f"{run_dir}/checked", f"{run_dir}/checking", partition_by=["status"])
+        stored = spark.readStream.schema(checked.schema).option("maxFilesPerTrigger", cfg.max_files_per_trigger)
+        messages = stored.parquet(f"{run_dir}/checked").where(F.col("status") == ingest.VALID).select("user_id")
+    return cfg, _run_counter(spark, messages, cfg, run_dir, strict=strict)
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -47,19 +55,18 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _run_counter(spark, stream, cfg, run_dir, *, strict, quarantine):
-    run = counter.run_action_counter(
+def _run_counter(spark: SparkSession, stream: DataFrame, cfg: JobConfig, run_dir: str, **options) -> counter.CounterRun:
+    if "store" not in options:
+        options["change_log"] = f"{run_dir}/changes"
+    return counter.run_action_counter(
         spark,
         stream,
-        change_log=f"{run_dir}/changes",
         checkpoint=f"{run_dir}/checkpoint",
         target=cfg.target,
         now_ms=cfg.now_ms,
-        quarantine=f"{run_dir}/quarantine" if quarantine else None,
-        strict=strict,
         state_partitions=_state_partitions(spark),
+        **options,
     )
-    return run
 
 
 def _compacted(spark: SparkSession, data_dir: str, change_log: str) -> DataFrame:
@@ -90,7 +97,32 @@ def count_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     changed totals are folded into the stored table, which is returned."""
     cfg = JobConfig.from_session(spark)
     actions = stream_table(spark, data_dir, "outgoing_actions", max_files_per_trigger=cfg.max_files_per_trigger)
-    run = _run_counter(spark, actions, cfg, new_run_dir(spark, "typed-counter"), strict=False, quarantine=False)
+    run = _run_counter(spark, actions, cfg, new_run_dir(spark, "typed-counter"))
+    return _compacted(spark, data_dir, run.change_log)
+
+
+def run_counter_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming counter writing each micro-batch's changed totals into a keyed store, here a
+    folder that starts with the stored table; returns the store's content."""
+    cfg = JobConfig.from_session(spark)
+    run_dir = new_run_dir(spark, "counter-store")
+    write_stats_partitioned(read_table(spark, data_dir, "user_stats"), f"{run_dir}/entities")
+    store = FolderStore(f"{run_dir}/commits")
+    _run_counter(
+        spark, _messages_stream(spark, data_dir, cfg), cfg, run_dir, store=store.batch, quarantine=f"{run_dir}/quarantine"
+    )
+    return current_stats(read_stats(spark, f"{run_dir}/entities"), read_change_log(spark, store.root))
+
+
+def seed_counter_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming counter on a new checkpoint, starting from the stored totals; returns the
+    stats table with what the messages added."""
+    cfg = JobConfig.from_session(spark)
+    run_dir = new_run_dir(spark, "seeded-counter")
+    initial = read_table(spark, data_dir, "user_stats").where(stats.in_target(cfg.target))
+    run = _run_counter(
+        spark, _messages_stream(spark, data_dir, cfg), cfg, run_dir, initial=initial, quarantine=f"{run_dir}/quarantine"
+    )
     return _compacted(spark, data_dir, run.change_log)
 
 

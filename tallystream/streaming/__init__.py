@@ -3,9 +3,10 @@
 from tallystream.streaming.counter import (
     BadMessageError,
     CounterRun,
+    end_signal,
     run_action_counter,
     start_action_counter,
     stop_gracefully,
 )
 
-__all__ = ["BadMessageError", "CounterRun", "run_action_counter", "start_action_counter", "stop_gracefully"]
+__all__ = ["BadMessageError", "CounterRun", "end_signal", "run_action_counter", "start_action_counter", "stop_gracefully"]

@@ -95,3 +95,10 @@ def test_two_level_windows_do_not_recompute_their_input(spark, folder):
 def test_user_share_reads_the_archive_once(spark, folder):
     text = plan(batch.user_share_of_messages(spark, folder))
     assert text.count("FileScan") == 1 and "ReusedExchange" in text and text.count("parseJson") == 1
+
+
+def test_valid_and_bad_messages_come_from_one_parse(spark, folder):
+    from tallystream.operators.ingest import checked_messages
+
+    text = plan(checked_messages(read_table(spark, folder, "messages")))
+    assert text.count("parseJson") == 1 and text.count("FileScan") == 1
