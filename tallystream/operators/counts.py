@@ -6,7 +6,7 @@ delivery counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions import arrival_batch_ms
@@ -90,11 +90,18 @@ def running_action_totals(deltas: DataFrame, chunk_ms: int = 86_400_000) -> Data
     return joined.select("batch_ms", "user_id", (F.col("_offset") + F.col("_inside")).cast("bigint").alias("num_actions"))
 
 
-def approx_users_per_batch(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per batch with HyperLogLog++ sketches (relative sd ``rsd``)."""
-    return events.groupBy("batch_ms").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+def _distinct_users(lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users")
 
 
-def approx_distinct_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_users_per_batch(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per batch with HyperLogLog sketches of ``2 ** lg_k`` buckets.
+
+    The standard error is about ``1.04 / sqrt(2 ** lg_k)``: 0.8% by default.
+    """
+    return events.groupBy("batch_ms").agg(_distinct_users(lg_k))
+
+
+def approx_distinct_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """One row: estimated distinct users overall; the sketches merge in a single small task."""
-    return events.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+    return events.agg(_distinct_users(lg_k))

@@ -136,7 +136,7 @@ def user_share_of_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_users_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per arrival batch (HyperLogLog++)."""
+    """Estimated distinct users per arrival batch (HyperLogLog sketches)."""
     cfg = JobConfig.from_session(spark)
     return counts.approx_users_per_batch(_valid_batched(spark, data_dir, cfg))
 

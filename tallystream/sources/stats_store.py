@@ -85,13 +85,20 @@ def current_stats(stats: DataFrame, changes: DataFrame) -> DataFrame:
     return compact_changelog(stats, last, order=("emitted", "query_id"), updated="updated")
 
 
-def compact_store(spark: SparkSession, base: DataFrame, log: str, out: str) -> None:
+def compact_store(spark: SparkSession, base: DataFrame, log: str, out: str, folded: dict[str, int] | None = None) -> dict[str, int]:
     """Write the current table (``base`` folded with the change log at ``log``) to ``out``,
-    split by key prefix, as the new base.
+    split by key prefix, as the new base. Returns the last batch of each run that is done with.
 
-    Folding the same changes into the new base again gives the same table, so a log can be
-    kept until its folders are retired; this function deletes nothing. A log that does not
-    exist is an error, since a mistyped path would otherwise write an unchanged table.
+    Pass that as ``folded`` the next time, with the new base, and only later batches are read.
+    A run's newest batch may still be being written, so it is read again then; folding the same
+    changes twice gives the same table. Runs must follow each other, not write side by side.
+
+    Nothing is deleted. A log that does not exist is an error, since a mistyped path would
+    otherwise write an unchanged table.
     """
     changes = spark.read.schema(CHANGE_LOG).option("basePath", log).parquet(log)
+    for query_id, batch_id in (folded or {}).items():
+        changes = changes.where((F.col("query_id") != query_id) | (F.col("batch_id") > batch_id))
     write_stats_partitioned(current_stats(base, changes), out)
+    newest = changes.groupBy("query_id").agg(F.max("batch_id").alias("batch_id")).collect()  # one row for each run
+    return (folded or {}) | {r["query_id"]: r["batch_id"] - 1 for r in newest}
