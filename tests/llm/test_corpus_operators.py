@@ -190,13 +190,17 @@ def test_ledger_scans_only_new_blobs(spark):
     assert found == {1: ["assign", "hex"], 2: ["assign", "hex"], 3: [], 4: []}
 
 
-@pytest.mark.parametrize("name", ["exact", "lines", "near", "pack", "surrogates", "benchmark"])
+@pytest.mark.parametrize("name", ["exact", "lines", "near", "pack", "surrogates", "benchmark", "toxicity", "quality", "pages", "secrets"])
 def test_empty_tables(spark, name):
     none = documents(spark, [])
     run = {
         "exact": exact_dedup.group_equal_texts, "lines": line_dedup.drop_repeated_lines, "near": near_dedup.group_near_copies,
         "pack": lambda d: packing.pack_sequences(d, VOCABULARY), "surrogates": lambda d: surrogates.replace_personal_data(d, "key"),
         "benchmark": lambda d: decontaminate.find_benchmark_spans(d, d.select(F.col("doc_id").alias("item_id"), "text")),
+        "toxicity": lambda d: toxicity.score_toxicity(d, d.select("text", F.lit(1).alias("label"))),
+        "quality": lambda d: quality.score_quality(d, d.select("text", F.lit(1).alias("label"))),
+        "pages": lambda d: page_text.extract_text(d, html="text", url="lang", id="doc_id"),
+        "secrets": lambda d: secret_ledger.findings_by_path(d, secret_ledger.scan_new_blobs(d)),
     }
     assert run[name](none).count() == 0
 
