@@ -6,9 +6,11 @@ agree in such a pair only if they share the runs and their order: a sign of a sm
 distance. Texts that agree are aligned word by word within a band as wide as the edits that
 are allowed, and groups are the connected components of the verified links.
 
-Equal texts are one node throughout. In a bucket every text is compared with two centres
-rather than with all others, so a large group costs work in proportion to its size; texts that
-match neither centre meet again in other buckets.
+Equal texts are one node throughout. In a bucket every text is first compared with two centres,
+which links a large group by work in proportion to its size. Texts of the bucket that are not
+linked by then are compared with each other. Where they are many, as where a long passage is
+shared by unrelated texts, only those are compared that share one of their rarest words, since
+similar texts always do.
 """
 
 from __future__ import annotations
@@ -23,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.corpus import read_corpus, stored
-from tallystream.llm.wordbatch import hashed, split_words
+from tallystream.llm.wordbatch import hashed, slices, split_words
 
 RUN = 5  # words
 SKETCHES = 24
 SIMILARITY = 0.8
+FEW = 16  # texts of a bucket that are all compared, whatever their words
 _CHUNK = 8192
+_SLOT_BITS = 20
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64)[:, None]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,9 +48,9 @@ def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed(pc.utf8_lower(words.distinct))[words.codes].view(np.uint64), words.edges
 
 
-def labelled_runs(words: np.ndarray) -> np.ndarray:
-    """A number for each run of ``RUN`` words, distinct for repeated ones; a shorter text is one run."""
-    size = min(RUN, len(words))
+def labelled_runs(words: np.ndarray, size: int = RUN) -> np.ndarray:
+    """A number for each run of ``size`` words, distinct for repeated ones; a shorter text is one run."""
+    size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1 if size else 0, np.uint64)
     for i in range(size):
         runs = runs * _ODD + words[i : len(words) - size + 1 + i]
@@ -180,8 +184,8 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(compute, f"id {kind}, node binary, keys array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose texts are similar enough."""
+def _numbered_words(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """(node, words) of the ``nodes``; ``words`` has the number of each word in 8 bytes."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,19 +193,80 @@ def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, similarity:
             column = pa.array([words[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("node"), column], ["node", "words"])
 
+    wanted = holders.join(nodes, "node", "left_semi")  # one row of each text that takes part
+    texts = docs.join(wanted.hint("merge"), ["id", "node"], "left_semi").select("node", "text")
+    return stored(texts.mapInArrow(number, "node binary, words binary").dropDuplicates(["node"]), "candidate-words")
+
+
+def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose texts are similar enough."""
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = (batch.column(c).to_pylist() for c in ("wa", "wb"))
             close = [similar(*(np.frombuffer(w, np.uint64) for w in two), similarity) for two in zip(*words, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = holders.join(nodes, "node", "left_semi")  # one row of each text that takes part
-    texts = docs.join(wanted.hint("merge"), ["id", "node"], "left_semi").select("node", "text")
-    words = stored(texts.mapInArrow(number, "node binary, words binary").dropDuplicates(["node"]), "candidate-words")
     first = pairs.join(words.select(F.col("node").alias("b"), F.col("words").alias("wb")), "b")
     both = first.join(words.select(F.col("node").alias("a"), F.col("words").alias("wa")), "a")
-    return both.select("a", "b", "wa", "wb").mapInArrow(align, "a binary, b binary")
+    return stored(both.select("a", "b", "wa", "wb").mapInArrow(align, "a binary, b binary"), "verified-links")
+
+
+def rarest(words: np.ndarray, frequency: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """So many of a text's rarest words that every similar text has one of them among its own.
+
+    Similar texts differ in at most ``1 - similarity`` of the longer one's words, so the rarest
+    word that they share has no more than that many before it in either. This holds for any
+    order of words; that by ``frequency`` makes unrelated texts meet least.
+    """
+    numbers = labelled_runs(words, 1)
+    order = np.lexsort((numbers, frequency[numbers >> np.uint64(64 - _SLOT_BITS)]))
+    return numbers[order[: int((1 - similarity) * len(numbers) + 1e-9) + 1]].view(np.int64)
+
+
+def _rare_words(words: DataFrame, similarity: float) -> DataFrame:
+    """(node, rare) with the ``rarest`` words of each text, by their frequency in all of ``words``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _SLOT_BITS, np.int64)
+        for batch in slices(batches):
+            numbers = [labelled_runs(np.frombuffer(w, np.uint64), 1) for w in batch.column("words").to_pylist()]
+            slots = np.concatenate([np.zeros(0, np.uint64), *numbers]) >> np.uint64(64 - _SLOT_BITS)
+            total += np.bincount(slots.astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    counts = words.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(1 << _SLOT_BITS, np.int64)
+    table[counts["slot"]] = counts["n"]
+    frequency = words.sparkSession.sparkContext.broadcast(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rare = [rarest(np.frombuffer(w, np.uint64), frequency.value, similarity) for w in batch.column("words").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(rare, pa.list_(pa.int64()))], ["node", "rare"])
+
+    return words.mapInArrow(choose, "node binary, rare array<long>")
+
+
+def _uncompared(keys: DataFrame, centres: DataFrame, roots: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket, are not its centres, are not linked and may be similar."""
+    others = keys.join(centres.where("n > 3"), "key").where("node != low and node != high").select("key", "node")
+    others = stored(others.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "bucket-texts")
+    mixed = others.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
+    others = stored(others.join(mixed.select("key", "n"), "key"), "unlinked-texts")
+    parts, many = others.where(F.col("n") <= FEW).select(F.col("key").alias("part"), "node", "root"), others.where(F.col("n") > FEW)
+    if not many.isEmpty():
+        rare = _rare_words(words.join(many.select("node").distinct(), "node", "left_semi"), similarity)
+        split = many.join(rare, "node").select("key", "node", "root", F.explode("rare").alias("word"))
+        parts = parts.unionByName(split.select(F.xxhash64("key", "word").alias("part"), "node", "root"))
+    parts = stored(parts, "split-buckets")
+    # Of two texts that are not linked, one at least is outside the part's largest group.
+    sizes = parts.groupBy("part", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("part").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    left = parts.join(largest, "part").where("root != main").select("part", F.col("node").alias("x"), F.col("root").alias("x_root"))
+    met = left.join(parts, "part").where("root != x_root")
+    return stored(met.select(F.greatest("node", "x").alias("a"), F.least("node", "x").alias("b")).distinct(), "further-candidates")
 
 
 def group_near_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -220,11 +285,18 @@ def group_near_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", s
     holders = stored(sketches.groupBy("node").agg(F.max("id").alias("id"), F.first("keys").alias("keys")), "distinct-texts")
     keys = holders.select("node", F.explode("keys").alias("key"))
     centres = stored(
-        keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "bucket-centres"
+        keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"),
+        "bucket-centres",
     )
     met = keys.join(centres, "key").select("node", F.explode(F.array("low", "high")).alias("centre")).where("node != centre")
     pairs = stored(met.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidates")
-    roots = components(_verified(pairs, rows, holders.where("id is not null").select("id", "node"), similarity))
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    words = _numbered_words(nodes, rows, holders.where("id is not null").select("id", "node"))
+    links = _verified(pairs, words, similarity)
+    roots = components(links)
+    further = _verified(_uncompared(keys, centres, roots, words, similarity), words, similarity)
+    if not further.isEmpty():
+        roots = components(links.unionByName(further))
     grouped = stored(
         sketches.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped-texts"
     )

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -129,6 +130,21 @@ def test_near_copies(spark):
     assert [got[i].group_id for i in (90, 91, 92, 93, 94, None)] == [90, 90, 92, 92, 94, None]
 
 
+def test_near_copies_amid_a_shared_passage(spark):
+    # Made-up texts: 300 unrelated ones share three quarters of their words, and 60 have a copy.
+    pick = random.Random(11)
+    word = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(20_000)]
+    passage = pick.choices(word, k=150)
+    texts = [passage + pick.choices(word, k=50) for _ in range(300)]
+    copies = [[pick.choice(word) if pick.random() < 0.12 else w for w in t] for t in texts[:60]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts + copies)]
+    sketches = [set(near_dedup.sketch(near_dedup.word_numbers(pa.array([t]))[0]).tolist()) for _, t in rows]
+    meet = [i for i in range(60) if sketches[i] & sketches[300 + i] and near_dedup.similar(np.array(texts[i]), np.array(copies[i]))]
+    got = {r.doc_id: r.group_id for r in near_dedup.group_near_copies(documents(spark, rows)).collect()}
+    assert len(meet) > 40 and [i for i in meet if got[300 + i] != got[i]] == []
+    assert len({got[i] for i in range(300)}) == 300
+
+
 def test_disguised_words(spark):
     texts = spark.createDataFrame([("the idiot and the clown said so " * 20,), ("that stupid moron is here",), (None,)], "text string")
     restorer = toxicity.Restorer.from_counts(toxicity.count_letters(texts))
