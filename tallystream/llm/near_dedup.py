@@ -193,8 +193,10 @@ def _numbered_words(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> Da
             column = pa.array([words[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("node"), column], ["node", "words"])
 
-    wanted = holders.join(nodes, "node", "left_semi")  # one row of each text that takes part
-    texts = docs.join(wanted.hint("merge"), ["id", "node"], "left_semi").select("node", "text")
+    # One row of each text that takes part; the id is null where all rows of a text lack one.
+    wanted = holders.join(nodes, "node", "left_semi").select(F.col("id").alias("_id"), F.col("node").alias("_node"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("node") == F.col("_node"))
+    texts = docs.join(wanted.hint("merge"), same, "left_semi").select("node", "text")
     return stored(texts.mapInArrow(number, "node binary, words binary").dropDuplicates(["node"]), "candidate-words")
 
 
@@ -291,7 +293,7 @@ def group_near_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", s
     met = keys.join(centres, "key").select("node", F.explode(F.array("low", "high")).alias("centre")).where("node != centre")
     pairs = stored(met.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidates")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    words = _numbered_words(nodes, rows, holders.where("id is not null").select("id", "node"))
+    words = _numbered_words(nodes, rows, holders.select("id", "node"))
     links = _verified(pairs, words, similarity)
     roots = components(links)
     further = _verified(_uncompared(keys, centres, roots, words, similarity), words, similarity)

@@ -130,6 +130,12 @@ def test_near_copies(spark):
     assert [got[i].group_id for i in (90, 91, 92, 93, 94, None)] == [90, 90, 92, 92, 94, None]
 
 
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    got = near_dedup.group_near_copies(documents(spark, [(None, text), (None, f"{text} end"), (1, "other")])).collect()
+    assert sorted(r.group_size for r in got) == [1, 2, 2]
+
+
 def test_near_copies_amid_a_shared_passage(spark):
     # Made-up texts: 300 unrelated ones share three quarters of their words, and 60 have a copy.
     pick = random.Random(11)
