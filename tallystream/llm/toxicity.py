@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm.corpus import read_corpus, stored
@@ -140,11 +140,16 @@ def weigh_copies(rows: DataFrame) -> DataFrame:
     """``rows`` with ``weight``: near copies of a text share the weight of one.
 
     Otherwise the rare words of a text with many copies would look like telling ones. Near
-    copies agree in at least one of three smallest word hashes. ``rows`` is bounded.
+    copies mostly agree in one of three smallest hashes of five-word runs. ``rows`` is bounded.
     """
-    word = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")
-    least = {f"_h{k}": F.array_min(F.transform(word, lambda w, k=k: F.xxhash64(F.lit(k), w))) for k in range(3)}
-    rows = stored(rows.withColumns(least), "labelled-texts")
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("_words") - 4))
+
+    def smallest(k: int) -> Column:
+        return F.array_min(F.transform(starts, lambda i: F.xxhash64(F.lit(k), F.slice("_words", i, 5))))
+
+    least = {f"_h{k}": smallest(k) for k in range(3)}
+    split = rows.withColumn("_words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+    rows = stored(split.withColumns(least).drop("_words"), "labelled-texts")
     copies = F.greatest(*(F.count("*").over(Window.partitionBy(h)) for h in least))
     return rows.withColumn("weight", 1 / copies).drop(*least)
 

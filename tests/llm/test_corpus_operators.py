@@ -160,6 +160,13 @@ def test_disguised_words(spark):
     assert {r.doc_id for r in toxicity.score_toxicity(docs, labelled).where("score >= 0.5").collect()} == {1, 2}
 
 
+def test_copies_with_a_word_in_front_share_a_weight(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    other = " ".join(f"w{i}" for i in reversed(range(80)))
+    rows = spark.createDataFrame([(text, 1), (f"new {text}", 1), (other, 0)], "text string, label int")
+    assert {r.text: r.weight for r in toxicity.weigh_copies(rows).collect()} == {text: 0.5, f"new {text}": 0.5, other: 1.0}
+
+
 def test_quality_of_texts_not_learned_from(spark):
     folder = os.path.join(data_root(), "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null")
