@@ -35,6 +35,9 @@ LOOK_ALIKES = {
 }
 SIGNS = "[0134578 9@$!|+(€]".replace(" ", "")
 SUSPICIOUS = f"[a-z]{SIGNS}+[a-z]|^{SIGNS}+[a-z]{{2}}|" + "|".join(f"{c}{{3}}" for c in string.ascii_lowercase)
+#: Spellings that may be plain as well: decoded only where the word as written is unknown.
+DOUBTFUL = f"[a-z]{SIGNS}+$|" + "|".join(f"{c}{{2}}" for c in string.ascii_lowercase)
+MARKS = "".join(c for c in string.punctuation if c not in "@$|+")  # that end or begin plain words
 SPACED = r"(?:^|[\s])(?:[A-Za-z0-9@$!|][ .*_-]){3,}[A-Za-z0-9@$!|](?:$|[\s.,!?])"
 _SPACED = re.compile(r"(?<!\S)(?:[A-Za-z0-9@$!|][ .*_-]){3,}[A-Za-z0-9@$!|](?![^\s.,!?])")
 _JOINER = "\x01"  # stands for the gap between spaced letters
@@ -81,8 +84,11 @@ class Restorer:
         back = pairs / pairs.sum(axis=1, keepdims=True)
         return cls(np.log((counts + 20 * back) / (counts.sum(axis=2, keepdims=True) + 20)))
 
-    def restore(self, word: str) -> str:
-        """The likeliest plain form of a lower-case word; unknown signs stay as they are."""
+    def restore(self, word: str, drop: bool = True) -> str:
+        """The likeliest plain form of a lower-case word; unknown signs stay as they are.
+
+        Without ``drop`` repeated letters stay too.
+        """
         logp = self.letters
         paths = {(0, 0, ""): (0.0, None)}  # last two letter classes and last letter -> cost, text so far
         for sign in word:
@@ -94,7 +100,7 @@ class Restorer:
                 steps = [(sign, 0.0 if plain else KEEP_SIGN)] + [(c, SWAP) for c in LOOK_ALIKES.get(sign, "")]
             following: dict = {}
             for (a, b, last), (cost, text) in paths.items():
-                options = steps + ([("", DROP)] if last and (sign == last or last in LOOK_ALIKES.get(sign, "")) else [])
+                options = steps + ([("", DROP)] if drop and last and (sign == last or last in LOOK_ALIKES.get(sign, "")) else [])
                 for out, extra in options:
                     if out:
                         c = 0 if out == " " else ord(out) - 96 if "a" <= out <= "z" else 27
@@ -116,8 +122,32 @@ def _joined_letters(text: str) -> str:
     return _SPACED.sub(lambda m: re.sub(r"(?<=\S)[ .*_-](?=\S)", _JOINER, m[0]), text)
 
 
-def restored_words(texts: pa.Array, restore) -> Words:
-    """The words of each text in lower case, without signs around them, disguised ones restored."""
+def _is_known(words: pa.Array, known: np.ndarray) -> np.ndarray:
+    keys = hashed(words)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+def _recognised(low: pa.Array, plain: pa.Array, restore, known: np.ndarray) -> pa.Array:
+    """``plain``, with doubtful spellings of ``low`` replaced by the first restored form that is known."""
+    written = pc.utf8_trim(low, MARKS)
+    doubtful = pc.or_(pc.match_substring_regex(low, DOUBTFUL), pc.match_substring_regex(written, DOUBTFUL))
+    at = np.flatnonzero(doubtful.to_numpy(zero_copy_only=False) & ~_is_known(written, known))
+    if not len(at):
+        return plain
+    forms = [[restore(w, drop) for w in side.take(pa.array(at)).to_pylist()] for side in (written, low) for drop in (False, True)]
+    out = plain.to_numpy(zero_copy_only=False).copy()
+    for form in reversed(forms):
+        form = pa.array(form, pa.string())
+        found = _is_known(form, known)
+        out[at[found]] = form.to_numpy(zero_copy_only=False)[found]
+    return pa.array(out, plain.type)
+
+
+def restored_words(texts: pa.Array, restore, known: np.ndarray | None = None) -> Words:
+    """The words of each text in lower case, without signs around them, disguised ones restored.
+
+    With the sorted keys of ``known`` words, spellings that are only doubtful are restored to those.
+    """
     texts = pc.fill_null(texts, "")
     spaced = pc.match_substring_regex(texts, SPACED)
     if pc.any(spaced).as_py():
@@ -127,7 +157,10 @@ def restored_words(texts: pa.Array, restore) -> Words:
     odd = pc.or_(pc.match_substring_regex(low, SUSPICIOUS), pc.match_substring(low, _JOINER))
     if pc.any(odd).as_py():
         low = pc.replace_with_mask(low, odd, pa.array([restore(w) for w in low.filter(odd).to_pylist()], low.type))
-    return Words(pc.utf8_trim(low, string.punctuation), words.codes, words.edges)
+    plain = pc.utf8_trim(low, string.punctuation)
+    if known is not None and len(known) and len(low):
+        plain = _recognised(low, plain, restore, known)
+    return Words(plain, words.codes, words.edges)
 
 
 def _features(words: pa.Array) -> list[np.ndarray]:
@@ -202,7 +235,7 @@ def _add_score(docs: DataFrame, text: str, restorer, model, base: float) -> Data
         restore = lru_cache(20_000)(restorer.value.restore)
         keys, odds = model.value
         for batch in slices(batches):
-            words = restored_words(batch.column(text), restore)
+            words = restored_words(batch.column(text), restore, keys)
             value, open_ = np.full(len(words.distinct), base / 2), np.ones(len(words.distinct), bool)
             for feature in _features(words.distinct) if len(keys) else ():
                 at = np.minimum(np.searchsorted(keys, feature), len(keys) - 1)

@@ -160,6 +160,16 @@ def test_disguised_words(spark):
     assert {r.doc_id for r in toxicity.score_toxicity(docs, labelled).where("score >= 0.5").collect()} == {1, 2}
 
 
+def test_signs_at_the_end_and_doubled_letters(spark):
+    # Made-up labelled texts; the words stand for insults.
+    toxic = ["kill", "ass", "stupid"]
+    labelled = [(f"w{i} v{i} u{i} " + (toxic[i % 3] if i % 2 else "table as god"), i % 2) for i in range(120)]
+    docs = [(1, "we ki11"), (2, "an a$$, he"), (3, "so stuupid!"), (4, "a table!"), (5, "as good as it gets")]
+    docs += [(10 + i, "they will kill the stupid ass said the man") for i in range(20)]
+    scored = toxicity.score_toxicity(documents(spark, docs), spark.createDataFrame(labelled, "text string, label int"))
+    assert {r.doc_id for r in scored.where("score >= 0.5 and doc_id < 10").collect()} == {1, 2, 3}
+
+
 def test_copies_with_a_word_in_front_share_a_weight(spark):
     text = " ".join(f"w{i}" for i in range(80))
     other = " ".join(f"w{i}" for i in reversed(range(80)))
