@@ -37,6 +37,19 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _SYLLABLES = "ba be bi bo da de di do la le li lo ma me mi mo".split()
 
 
+def _titled(text: Column) -> Column:
+    """The text's names with titles, without a genitive's ending."""
+    return F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), lambda t: F.regexp_replace(t, "'s?$", ""))
+
+
+def _pattern(titled: Column) -> Column:
+    """``ANY``, and without their titles the names and surnames of a text's ``titled`` mentions."""
+    full = F.transform(titled, lambda t: F.regexp_replace(t, r"^\S+ ", ""))
+    names = F.array_distinct(F.concat(full, F.transform(full, lambda n: F.substring_index(n, " ", -1))))
+    bare = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.when(F.size(titled) > 0, bare).otherwise(F.lit(ANY))
+
+
 def _kind(mention: Column) -> Column:
     whole = [(kind, F.regexp_like(mention, F.lit(f"^(?:{p})$"))) for kind, p in PATTERNS.items()]
     return F.coalesce(*(F.when(found, F.lit(kind)) for kind, found in whole), F.lit("name"))
@@ -118,26 +131,33 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", id: str = "doc_id") -> DataFrame:
     """``docs`` with surrogates in ``text``, plus ``n_replaced``: how many mentions it had.
 
+    A person named with a title is also replaced where the same text has the name or surname alone.
     Texts without personal data are unchanged; null stays null. The same key gives the same
     surrogates wherever none collide. Ids may be null or repeat. A column named like the added
     one is replaced.
     """
     docs = docs.drop("n_replaced")
     names = docs.columns
-    found = docs.select(F.col(id).alias("__id"), F.xxhash64(text).alias("__text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("__all"))
-    mentions = found.where(F.size("__all") > 0).dropDuplicates(["__id", "__text"]).select("__id", "__text", F.posexplode("__all").alias("__at", "__mention"))
+    found = docs.select(F.col(id).alias("__id"), F.xxhash64(text).alias("__text"), F.col(text).alias("__body"), _titled(F.col(text)).alias("__titled"))
+    found = found.select("__id", "__text", "__titled", F.regexp_extract_all("__body", _pattern(F.col("__titled")), F.lit(0)).alias("__all"))
+    mentions = found.where(F.size("__all") > 0).dropDuplicates(["__id", "__text"]).select("__id", "__text", "__titled", F.posexplode("__all").alias("__at", "__mention"))
     mentions = mentions.withColumn("kind", _kind(F.col("__mention")))
-    mentions = stored(mentions.withColumn("entity", _entity(F.col("kind"), F.col("__mention"))), "personal-mentions")
+    alone = (F.col("kind") == "name") & ~F.regexp_like("__mention", F.lit(f"^(?:{PATTERNS['name']})$"))
+    person = F.get(F.filter("__titled", lambda t: t.endswith(F.concat(F.lit(" "), F.col("__mention")))), F.lit(0))
+    mentions = mentions.withColumn("__person", F.when(alone, person))
+    mentions = stored(mentions.withColumn("entity", _entity(F.col("kind"), F.coalesce("__person", "__mention"))), "personal-mentions")
+    untitled = F.when(F.col("__mention").contains(" "), F.col("surrogate")).otherwise(F.substring_index("surrogate", " ", -1))
+    new = F.when(F.col("__person").isNotNull(), untitled).otherwise(_in_format(F.col("kind"), F.col("__mention"), F.col("surrogate")))
     written = mentions.join(assign_surrogates(mentions, key), ["kind", "entity"]).select(
-        "__id", "__text", F.struct("__at", _in_format(F.col("kind"), F.col("__mention"), F.col("surrogate")).alias("__new")).alias("__swap")
+        "__id", "__text", "__titled", F.struct("__at", new.alias("__new")).alias("__swap")
     )
-    swaps = stored(written.groupBy("__id", "__text").agg(F.array_sort(F.collect_list("__swap")).alias("__swaps")), "replacements")
+    swaps = stored(written.groupBy("__id", "__text").agg(F.array_sort(F.collect_list("__swap")).alias("__swaps"), F.first("__titled").alias("__titled")), "replacements")
     rows = docs.withColumns({"__row_id": F.col(id), "__row_text": F.xxhash64(text)})
     # A merge join at every size, so that a run's needs follow its input.
     rows = rows.join(swaps.hint("merge"), F.col("__row_id").eqNullSafe(F.col("__id")) & (F.col("__row_text") == F.col("__text")), "left")
-    between = F.split(text, ANY, -1)
-    new = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("__swaps.__new"), i), F.lit("")))), "")
-    changed = F.when(F.col("__swaps").isNull(), F.col(text)).otherwise(new)
+    between = F.split(text, _pattern(F.col("__titled")), -1)
+    whole = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("__swaps.__new"), i), F.lit("")))), "")
+    changed = F.when(F.col("__swaps").isNull(), F.col(text)).otherwise(whole)
     return rows.select(
         *(changed.alias(text) if n == text else F.col(n) for n in names),
         F.when(F.col("__swaps").isNull(), 0).otherwise(F.size("__swaps")).cast("long").alias("n_replaced"),

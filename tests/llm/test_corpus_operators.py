@@ -209,6 +209,15 @@ def test_surrogates(spark):
     assert (got[4].text, got[5].text, got[6].text) == (None, "", "version 3.0") and got[1].n_replaced == 4
 
 
+def test_surrogates_of_names_without_title(spark):
+    # Made-up people.
+    rows = [(1, "Mr John Smith came. Then John Smith sat, and Smith spoke."), (2, "Smith is a trade."), (3, "Frau Weber's car: Weber drove")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(documents(spark, rows), "key").collect()}
+    _, given, family, *_ = got[1].text.split()
+    assert got[1].text == f"Mr {given} {family} came. Then {given} {family} sat, and {family} spoke." and family != "Smith"
+    assert (got[1].n_replaced, got[2].text) == (3, "Smith is a trade.") and "Weber" not in got[3].text
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Only 1000 numbers of four digits begin with 1, so some of the first draws collide.
     short = spark.createDataFrame([("card", f"1{i:03d}") for i in range(0, 600, 10)], "kind string, entity string")
