@@ -131,7 +131,8 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", id: str
 
     Null and empty pages have the empty text. Pages without a URL share a host of their own.
     A page is compared with the neighbour, before or after it, whose path has the longest
-    common beginning with its own; pages with an equal path are copies and are not compared.
+    common beginning with its own, query string included. Versions of one address and pages with
+    equal lines say nothing about the template and are not compared.
     Neighbours are sought within a task's range of sorted URLs, so a large host spreads over
     many tasks. Repeated rows give repeated results; other columns are not used.
     """
@@ -141,7 +142,7 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", id: str
         F.col(url).alias("url"),
         F.coalesce(F.col(html), F.lit("")).alias("html"),
         F.lower(F.regexp_extract(address, r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)).alias("host"),
-        F.regexp_extract(address, r"^(?:(?:[A-Za-z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
+        F.regexp_extract(address, r"^(?:(?:[A-Za-z][\w+.-]*:)?//[^/?#]*)?([^#]*)", 1).alias("path"),
     )
     kinds = rows.schema["id"].dataType.simpleString(), rows.schema["url"].dataType.simpleString()
 
@@ -154,11 +155,11 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", id: str
                         yield key, link, page_lines(page), host, path
 
         def texts() -> Iterator[tuple]:
-            before = now = None  # ``before`` is the last page with another path
+            before = now = None  # ``before`` is the last page that can be compared
             for after in page_rows():
                 if now:
                     yield *now[:2], _text(now, before, after)
-                    if now[3:] != after[3:]:
+                    if now[3] != after[3] or differ(now, after):
                         before = now
                 now = after
             if now:
@@ -173,8 +174,11 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url", id: str
         if done:
             yield table(done)
 
+    def differ(a: tuple, b: tuple) -> bool:
+        return a[4] != b[4] and a[2] != b[2]
+
     def _text(page: tuple, *others: tuple | None) -> str:
-        near = [o for o in others if o and o[3] == page[3] and o[4] != page[4]]
+        near = [o for o in others if o and o[3] == page[3] and differ(o, page)]
         best = max(near, key=lambda o: _common(o[4], page[4]), default=None)
         return main_text(page[2], best[2] if best else None)
 

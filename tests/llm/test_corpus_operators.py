@@ -199,6 +199,12 @@ def test_page_neighbours(spark):
     assert {r.page_id for r in got.collect()} == {0, 1, 2, 9}
 
 
+def test_neighbours_that_differ_in_the_query_string(spark):
+    pages = [(i, f"http://h.example/article.php?id={i}", f"<p>Menu</p><p>text {i}</p>") for i in range(3)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"text {i}" for i in range(3)}
+
+
 def test_surrogates(spark):
     rows = [(1, "Ann.Lee@corp.example or +1 (269) 555-3296, 4524132264652876 at 10.2.3.4."), (2, "ann.lee@corp.example 4524-1322-6465-2876"),
             (3, "Mr John Smith met Mrs Smith"), (4, None), (5, ""), (6, "version 3.0"), (None, "10.2.3.4")]
