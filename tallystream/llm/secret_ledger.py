@@ -117,14 +117,14 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
     )
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document: how many secrets of each kind it holds, and where."""
+def document_secrets(spark: SparkSession, folder: str, ledger: DataFrame | None = None) -> DataFrame:
+    """For every document: how many secrets of each kind it holds, and where.
+
+    Texts that an earlier ``ledger`` covers are not scanned again.
+    """
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
-    ledger = stored(scan_new_blobs(docs), "secret-ledger")
-    # Only the content's address takes part in the join, not the text.
-    keyed = docs.select("doc_id", blob_id(F.coalesce("text", F.lit(""))).alias("_address"))
-    found = ledger.where(F.size("findings") > 0).select(F.col("blob").alias("_address"), F.array_sort("findings").alias("findings"))
-    rows = keyed.join(found, "_address", "left")
+    new = stored(scan_new_blobs(docs, ledger=ledger), "secret-ledger")
+    rows = findings_by_path(docs, new if ledger is None else ledger.unionByName(new))
     kinds = {"n_assign": "assign", "n_access": "access", "n_hex": "hex"}
 
     def count(kind: str) -> Column:

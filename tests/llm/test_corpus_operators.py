@@ -244,6 +244,14 @@ def test_ledger_scans_only_new_blobs(spark):
     assert found == {1: ["assign", "hex"], 2: ["assign", "hex"], 3: [], 4: []}
 
 
+def test_secrets_with_an_earlier_ledger(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    earlier = secret_ledger.scan_new_blobs(docs.where("doc_id % 2 = 0")).cache()
+    whole = secret_ledger.document_secrets(spark, folder)
+    assert sorted(secret_ledger.document_secrets(spark, folder, earlier).collect()) == sorted(whole.collect())
+
+
 @pytest.mark.parametrize("name", ["exact", "lines", "near", "pack", "surrogates", "benchmark", "toxicity", "quality", "pages", "secrets"])
 def test_empty_tables(spark, name):
     none = documents(spark, [])
