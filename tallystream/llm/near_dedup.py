@@ -6,11 +6,11 @@ agree in such a pair only if they share the runs and their order: a sign of a sm
 distance. Texts that agree are aligned word by word within a band as wide as the edits that
 are allowed, and groups are the connected components of the verified links.
 
-Equal texts are one node throughout. In a bucket every text is first compared with two centres,
-which links a large group by work in proportion to its size. Texts of the bucket that are not
-linked by then are compared with each other. Where they are many, as where a long passage is
-shared by unrelated texts, only those are compared that share one of their rarest words, since
-similar texts always do.
+Equal texts are one node throughout. In a bucket every text is compared with two centres only,
+which links a large group by work in proportion to its size. Where a long passage is shared by
+unrelated texts, they meet in one bucket but match neither centre. What such a text does not
+share with its centre is then sketched anew, which splits the bucket, and each part gets new
+centres. This goes on until no part holds texts that have not met.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ from tallystream.llm.corpus import read_corpus, stored
 from tallystream.llm.wordbatch import hashed, slices, split_words
 
 RUN = 5  # words
-SKETCHES = 24
+SKETCHES = 64  # finds nine in ten pairs whose edit similarity is just 0.8, and more of closer ones
+FURTHER = 12  # sketches of what a text does not share with a centre
+SHARED = 0.15  # of a text's runs; below it, the first sketches hold enough runs of its own
 SIMILARITY = 0.8
-FEW = 16  # texts of a bucket that are all compared, whatever their words
 _CHUNK = 8192
-_SLOT_BITS = 20
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64)[:, None]
+_FACTORS = (_SEEDS >> np.uint64(20)).astype(np.uint32) | np.uint32(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,6 +67,14 @@ def labelled_runs(words: np.ndarray, size: int = RUN) -> np.ndarray:
     return runs
 
 
+def _scattered(runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """32 bits for each run under each function; half-width numbers make this several times faster."""
+    value = (runs >> np.uint64(32)).astype(np.uint32)[None, :] * factors
+    value ^= value >> np.uint32(15)
+    value *= np.uint32(0x2C1B3C6D)
+    return value
+
+
 def sketch(words: np.ndarray) -> np.ndarray:
     """One key for each hash function; none for a text without words."""
     runs = labelled_runs(words)
@@ -73,17 +82,32 @@ def sketch(words: np.ndarray) -> np.ndarray:
         return np.zeros(0, np.int64)
     values, places, row = [], [], np.arange(SKETCHES)
     for at in range(0, len(runs), _CHUNK):
-        value = _mix((runs[None, at : at + _CHUNK] ^ _SEEDS) * _ODD)
+        value = _scattered(runs[at : at + _CHUNK], _FACTORS)
         for _ in range(2):
             least = value.argmin(axis=1)
             values.append(value[row, least])
             places.append(least + at)
-            value[row, least] = np.uint64(2**64 - 1)
+            value[row, least] = np.uint32(2**32 - 1)
     best = np.argsort(np.array(values), axis=0, kind="stable")[:2]
     first, last = np.sort(np.array(places)[best, row], axis=0)
     return _mix(_mix(runs[first] ^ _SEEDS[:, 0]) * _ODD + runs[last]).view(np.int64)
 
 
+def sketch_rest(runs: np.ndarray, centre: np.ndarray, name: bytes) -> np.ndarray:
+    """Keys from the least of the ``runs`` that ``centre`` lacks, valid only beside the centre of that ``name``.
+
+    There are none if the centre has less than ``SHARED`` of the runs.
+    """
+    seeds = _mix(np.frombuffer(name[:8], np.uint64) + _SEEDS[:FURTHER, 0])
+    rest = runs[~np.isin(runs, centre)]
+    if len(rest) > (1 - SHARED) * len(runs):
+        return seeds[:0].view(np.int64)
+    if not len(rest):
+        return seeds[:1].view(np.int64)
+    value = _scattered(rest, (seeds >> np.uint64(20)).astype(np.uint32)[:, None] | np.uint32(1))
+    return _mix(rest[value.argmin(axis=1)] ^ seeds).view(np.int64)
+
+
 def edit_distance_within(a: list, b: list, most: int) -> bool:
     """Whether no more than ``most`` insertions, deletions and changes turn ``a`` into ``b``.
 
@@ -185,90 +209,75 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 
 def _numbered_words(nodes: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """(node, words) of the ``nodes``; ``words`` has the number of each word in 8 bytes."""
+    """(node, words) of the ``nodes``; ``words`` has a number for each word in 4 bytes."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, edges = word_numbers(batch.column("text"))
+            words = (_mix(words) >> np.uint64(32)).astype(np.uint32)
             column = pa.array([words[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), column], ["node", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("node"), column], ["id", "node", "words"])
 
     # One row of each text that takes part; the id is null where all rows of a text lack one.
     wanted = holders.join(nodes, "node", "left_semi").select(F.col("id").alias("_id"), F.col("node").alias("_node"))
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("node") == F.col("_node"))
-    texts = docs.join(wanted.hint("merge"), same, "left_semi").select("node", "text")
-    return stored(texts.mapInArrow(number, "node binary, words binary").dropDuplicates(["node"]), "candidate-words")
+    numbered = docs.mapInArrow(number, f"id {docs.schema['id'].dataType.simpleString()}, node binary, words binary")
+    texts = numbered.join(wanted.hint("merge"), same, "left_semi").select("node", "words")
+    return stored(texts.dropDuplicates(["node"]), "candidate-words")
 
 
-def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose texts are similar enough."""
+def _compared(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b, crowded) of nodes with ``close``: whether their texts are similar enough.
+
+    Where they are not and the pair is ``crowded``, ``rest`` has further keys for ``a`` beside ``b``.
+    """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = (batch.column(c).to_pylist() for c in ("wa", "wb"))
-            close = [similar(*(np.frombuffer(w, np.uint64) for w in two), similarity) for two in zip(*words, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+        for batch in slices(batches, 500):
+            close, rests = [], []
+            for wa, wb, centre, crowded in zip(*(batch.column(c).to_pylist() for c in ("wa", "wb", "b", "crowded")), strict=True):
+                one, two = np.frombuffer(wa, np.uint32), np.frombuffer(wb, np.uint32)
+                close.append(similar(one, two, similarity))
+                further = crowded and not close[-1]
+                rests.append(sketch_rest(*(labelled_runs(t.astype(np.uint64)) for t in (one, two)), centre) if further else None)
+            columns = [batch.column("a"), batch.column("b"), pa.array(close, pa.bool_()), pa.array(rests, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "close", "rest"])
 
     first = pairs.join(words.select(F.col("node").alias("b"), F.col("words").alias("wb")), "b")
     both = first.join(words.select(F.col("node").alias("a"), F.col("words").alias("wa")), "a")
-    return stored(both.select("a", "b", "wa", "wb").mapInArrow(align, "a binary, b binary"), "verified-links")
+    schema = "a binary, b binary, close boolean, rest array<long>"
+    return stored(both.select("a", "b", "wa", "wb", "crowded").mapInArrow(align, schema), "compared-texts")
 
 
-def rarest(words: np.ndarray, frequency: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """So many of a text's rarest words that every similar text has one of them among its own.
+def _meetings(keys: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node in a bucket of ``keys`` (node, key) with the bucket's two centres.
 
-    Similar texts differ in at most ``1 - similarity`` of the longer one's words, so the rarest
-    word that they share has no more than that many before it in either. This holds for any
-    order of words; that by ``frequency`` makes unrelated texts meet least.
+    ``crowded`` tells that ``b`` is the first centre of a bucket that also holds pairs without a centre.
     """
-    numbers = labelled_runs(words, 1)
-    order = np.lexsort((numbers, frequency[numbers >> np.uint64(64 - _SLOT_BITS)]))
-    return numbers[order[: int((1 - similarity) * len(numbers) + 1e-9) + 1]].view(np.int64)
-
-
-def _rare_words(words: DataFrame, similarity: float) -> DataFrame:
-    """(node, rare) with the ``rarest`` words of each text, by their frequency in all of ``words``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _SLOT_BITS, np.int64)
-        for batch in slices(batches):
-            numbers = [labelled_runs(np.frombuffer(w, np.uint64), 1) for w in batch.column("words").to_pylist()]
-            slots = np.concatenate([np.zeros(0, np.uint64), *numbers]) >> np.uint64(64 - _SLOT_BITS)
-            total += np.bincount(slots.astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-    counts = words.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(1 << _SLOT_BITS, np.int64)
-    table[counts["slot"]] = counts["n"]
-    frequency = words.sparkSession.sparkContext.broadcast(table)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rare = [rarest(np.frombuffer(w, np.uint64), frequency.value, similarity) for w in batch.column("words").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(rare, pa.list_(pa.int64()))], ["node", "rare"])
-
-    return words.mapInArrow(choose, "node binary, rare array<long>")
-
-
-def _uncompared(keys: DataFrame, centres: DataFrame, roots: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket, are not its centres, are not linked and may be similar."""
-    others = keys.join(centres.where("n > 3"), "key").where("node != low and node != high").select("key", "node")
-    others = stored(others.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "bucket-texts")
-    mixed = others.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    others = stored(others.join(mixed.select("key", "n"), "key"), "unlinked-texts")
-    parts, many = others.where(F.col("n") <= FEW).select(F.col("key").alias("part"), "node", "root"), others.where(F.col("n") > FEW)
-    if not many.isEmpty():
-        rare = _rare_words(words.join(many.select("node").distinct(), "node", "left_semi"), similarity)
-        split = many.join(rare, "node").select("key", "node", "root", F.explode("rare").alias("word"))
-        parts = parts.unionByName(split.select(F.xxhash64("key", "word").alias("part"), "node", "root"))
-    parts = stored(parts, "split-buckets")
-    # Of two texts that are not linked, one at least is outside the part's largest group.
-    sizes = parts.groupBy("part", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("part").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    left = parts.join(largest, "part").where("root != main").select("part", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    met = left.join(parts, "part").where("root != x_root")
-    return stored(met.select(F.greatest("node", "x").alias("a"), F.least("node", "x").alias("b")).distinct(), "further-candidates")
+    buckets = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+    centres = stored(buckets.where("low < high"), "bucket-centres")
+    many = (F.col("n") > 3) & (F.col("centre") == F.col("low"))
+    met = keys.join(centres, "key").withColumn("centre", F.explode(F.array("low", "high"))).withColumn("crowded", many)
+    pairs = met.where("node != centre").groupBy(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+    return pairs.agg(F.max("crowded").alias("crowded"))
+
+
+def _links(keys: DataFrame, docs: DataFrame, holders: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of nodes with similar texts, among those that share one of ``keys`` (node, key)."""
+    def nodes(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+    pairs = stored(_meetings(keys), "candidates")
+    words = _numbered_words(nodes(pairs), docs, holders)
+    new = known = _compared(pairs, words, similarity)
+    while True:
+        keys = new.where("rest is not null").select(F.col("a").alias("node"), F.explode("rest").alias("key")).distinct()
+        pairs = stored(_meetings(keys).join(known.select("a", "b"), ["a", "b"], "left_anti"), "candidates")
+        if pairs.isEmpty():
+            return known.where("close").select("a", "b")
+        words = stored(words.join(nodes(pairs), "node", "left_semi"), "candidate-words")  # later texts are among these
+        new = _compared(pairs, words, similarity)
+        known = known.unionByName(new)
 
 
 def group_near_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -286,19 +295,7 @@ def group_near_copies(docs: DataFrame, text: str = "text", id: str = "doc_id", s
     sketches = stored(_sketches(rows), "text-sketches")
     holders = stored(sketches.groupBy("node").agg(F.max("id").alias("id"), F.first("keys").alias("keys")), "distinct-texts")
     keys = holders.select("node", F.explode("keys").alias("key"))
-    centres = stored(
-        keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"),
-        "bucket-centres",
-    )
-    met = keys.join(centres, "key").select("node", F.explode(F.array("low", "high")).alias("centre")).where("node != centre")
-    pairs = stored(met.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidates")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    words = _numbered_words(nodes, rows, holders.select("id", "node"))
-    links = _verified(pairs, words, similarity)
-    roots = components(links)
-    further = _verified(_uncompared(keys, centres, roots, words, similarity), words, similarity)
-    if not further.isEmpty():
-        roots = components(links.unionByName(further))
+    roots = components(_links(keys, rows, holders.select("id", "node"), similarity))
     grouped = stored(
         sketches.select("id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped-texts"
     )
