@@ -29,7 +29,7 @@ from tallystream.llm.wordbatch import hashed, slices, split_words
 
 RUN = 5  # words
 SKETCHES = 64  # finds nine in ten pairs whose edit similarity is just 0.8, and more of closer ones
-FURTHER = 12  # sketches of what a text does not share with a centre
+FURTHER = 16  # sketches of what a text does not share with a centre
 SHARED = 0.15  # of a text's runs; below it, the first sketches hold enough runs of its own
 SIMILARITY = 0.8
 _CHUNK = 8192
@@ -271,7 +271,9 @@ def _links(keys: DataFrame, docs: DataFrame, holders: DataFrame, similarity: flo
     words = _numbered_words(nodes(pairs), docs, holders)
     new = known = _compared(pairs, words, similarity)
     while True:
-        keys = new.where("rest is not null").select(F.col("a").alias("node"), F.explode("rest").alias("key")).distinct()
+        # Copies have mostly the same first centre, so one of a text's centres is enough.
+        rests = new.where("rest is not null").groupBy(F.col("a").alias("node")).agg(F.min_by("rest", "b").alias("rest"))
+        keys = rests.select("node", F.explode("rest").alias("key"))
         pairs = stored(_meetings(keys).join(known.select("a", "b"), ["a", "b"], "left_anti"), "candidates")
         if pairs.isEmpty():
             return known.where("close").select("a", "b")

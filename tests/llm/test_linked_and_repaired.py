@@ -66,7 +66,7 @@ def test_shingle_join_of_nothing(spark):
 
 def test_prefixes_of_similar_sets_share_what_both_ask_for():
     pick = np.random.default_rng(3)
-    frequency = pick.integers(1, 60, 1 << 18)
+    frequency = pick.integers(1, 60, 1 << ngram_join._SLOT_BITS)
     for _ in range(300):
         a = np.unique(pick.integers(0, 2**63, pick.integers(9, 200)).astype(np.uint64) * np.uint64(2))
         lost = pick.integers(0, len(a) // 10 + 1)
