@@ -103,12 +103,12 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
 
     A version without findings has an empty list. A column named like it is replaced.
     """
-    current = [F.lit(r.name) for r in rules]
-    ranks = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))))
+    current = F.create_map(*(F.lit(x) for r in rules for x in (r.kind, r.name)))
+    # A ledger row may have been made under several rules, of which some have newer versions now.
+    valid = F.filter("findings", lambda f: F.coalesce(F.array_contains("rules", current[f["kind"]]), F.lit(False)))
     found = (
-        ledger.where(F.size("findings") > 0).where(F.arrays_overlap("rules", F.array(*current)))
+        ledger.where(F.size("findings") > 0).withColumn("findings", valid).where(F.size("findings") > 0)
         .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("_found"))
-        .withColumn("_found", F.filter("_found", lambda f: ranks[f["kind"]].isNotNull()))
     )
     rows = versions.drop("findings").withColumn("_blob", blob_id(F.coalesce(F.col(text), F.lit(""))))
     empty = F.array().cast("array<struct<start:int, rank:int, kind:string, end:int>>")

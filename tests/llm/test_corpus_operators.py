@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -244,6 +245,16 @@ def test_ledger_scans_only_new_blobs(spark):
     assert found == {1: ["assign", "hex"], 2: ["assign", "hex"], 3: [], 4: []}
 
 
+def test_findings_of_a_replaced_rule_are_gone(spark):
+    made_up = hashlib.md5(b"x").hexdigest()
+    docs = documents(spark, [(1, f"password = {made_up}"), (2, "password = 12345678")])
+    first = secret_ledger.scan_new_blobs(docs).cache()
+    stricter = tuple(replace(r, version=2, length=40) if r.kind == "assign" else r for r in secret_ledger.RULES)
+    both = first.union(secret_ledger.scan_new_blobs(docs, ledger=first, rules=stricter))
+    found = {r.doc_id: [f.kind for f in r.findings] for r in secret_ledger.findings_by_path(docs, both, rules=stricter).collect()}
+    assert found == {1: ["hex"], 2: []}
+
+
 def test_secrets_with_an_earlier_ledger(spark):
     folder = os.path.join(data_root(), "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
