@@ -191,6 +191,21 @@ def add_run_totals(stats: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def prune_changes(changes: DataFrame) -> DataFrame:
+    """The rows of a change log that later compaction and restoring need: two a day at most.
+
+    For each run, key and UTC day of ``emitted`` these are the row with the greatest batch and the
+    one written last, which often are one. Pruning again changes nothing. A hot key sends one row
+    from each task.
+    """
+    day = F.floor(F.unix_micros("emitted") / F.lit(86_400_000_000)).cast("bigint")
+    row = F.struct(*changes.columns)
+    by_batch = F.max_by(row, F.struct("batch_id", "emitted", "num_actions"))
+    by_time = F.max_by(row, F.struct("emitted", "batch_id", "num_actions"))
+    kept = changes.groupBy("query_id", *KEY, day.alias("_day")).agg(F.array_distinct(F.array(by_batch, by_time)).alias("_rows"))
+    return kept.select(F.inline("_rows"))
+
+
 def latest_batch_changes(changes: DataFrame, query_id: str | None = None, batch_id: int | None = None) -> DataFrame:
     """The changes of one micro-batch, one row per key (latest ``emitted``, then greatest total).
 

@@ -17,7 +17,7 @@ from tallystream.sources.chunked import FolderStore
 from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
 from tallystream.sources.stats_store import current_stats, read_change_log, read_stats, write_stats_partitioned
 from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, stream_table
-from tallystream.streaming import counter
+from tallystream.streaming import counter, visits
 from tallystream.streaming.streams import (
     heartbeat_by_arrival,
     ingest_action_events as ingest_stream,
@@ -37,17 +37,11 @@ def _messages_stream(spark: SparkSession, data_dir: str, cfg: JobConfig) -> Data
 
 
 def _count(spark: SparkSession, data_dir: str, *, strict: bool = False, quarantine: bool = True):
-    """Count the queued messages. With ``quarantine``, a first stream decodes and checks each
-    message once, into a table split into valid and bad ones, and the counter reads the former."""
+    """Count the queued messages, with bad bodies set aside in a quarantine table or not."""
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "action-counter")
-    messages = _messages_stream(spark, data_dir, cfg)
-    if quarantine and not strict:
-        checked = ingest.checked_messages(messages, ["user_id"])
-        sink_to_folder(checked, f"{run_dir}/checked", f"{run_dir}/checking", partition_by=["status"])
-        stored = spark.readStream.schema(checked.schema).option("maxFilesPerTrigger", cfg.max_files_per_trigger)
-        messages = stored.parquet(f"{run_dir}/checked").where(F.col("status") == ingest.VALID).select("user_id")
-    return cfg, _run_counter(spark, messages, cfg, run_dir, strict=strict)
+    aside = f"{run_dir}/quarantine" if quarantine and not strict else None
+    return cfg, _run_counter(spark, _messages_stream(spark, data_dir, cfg), cfg, run_dir, strict=strict, quarantine=aside)
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -201,6 +195,17 @@ _EVENTS_WITH_BATCH = (
 )
 
 
+def report_finished_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits that are over by the last message, reported by a stream as they end."""
+    cfg = JobConfig.from_session(spark)
+    run_dir = new_run_dir(spark, "visits")
+    messages = _messages_stream(spark, data_dir, cfg)
+    visits.report_finished_visits(
+        spark, messages, path=f"{run_dir}/visits", checkpoint=f"{run_dir}/checkpoint", state_partitions=_state_partitions(spark)
+    )
+    return read_parquet_or_empty(spark, f"{run_dir}/visits", visits.VISITS)
+
+
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the queue through a stream in bounded portions into a folder, exactly once."""
     cfg = JobConfig.from_session(spark)

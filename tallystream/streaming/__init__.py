@@ -3,10 +3,11 @@
 from tallystream.streaming.counter import (
     BadMessageError,
     CounterRun,
+    checkpoint_totals,
     end_signal,
     run_action_counter,
     start_action_counter,
     stop_gracefully,
 )
 
-__all__ = ["BadMessageError", "CounterRun", "end_signal", "run_action_counter", "start_action_counter", "stop_gracefully"]
+__all__ = ["BadMessageError", "CounterRun", "checkpoint_totals", "end_signal", "run_action_counter", "start_action_counter", "stop_gracefully"]
