@@ -73,8 +73,9 @@ def test_prefixes_of_similar_sets_share_what_both_ask_for():
         b = np.unique(np.concatenate([a[lost:], pick.integers(0, 2**63, pick.integers(0, 5)).astype(np.uint64)]))
         common = len(np.intersect1d(a, b))
         if 100 * common >= 90 * (len(a) + len(b) - common) and common < max(len(a), len(b)):
-            (one, wanted), (two, also) = ngram_join.prefix(a, frequency), ngram_join.prefix(b, frequency)
-            assert len(np.intersect1d(one, two)) >= min(wanted, also)
+            (one, wanted, spare), (two, also, spared) = ngram_join.prefix(a, frequency), ngram_join.prefix(b, frequency)
+            assert len(np.intersect1d(one, two)) >= min(wanted, also) > max(spare, spared)
+            assert len(np.intersect1d(np.sort(one)[spare:], np.sort(two)[spared:]))
 
 
 def test_near_copies_found_of_all(spark):
