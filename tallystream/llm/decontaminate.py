@@ -1,6 +1,7 @@
 """Search for benchmark passages in a corpus with one Aho-Corasick automaton.
 
-The automaton holds every window of ten consecutive words of the benchmark. Each text is
+The automaton holds every window of ten consecutive words of the benchmark, each word as a code
+of two characters, which takes a fraction of the memory that its letters would. Each text is
 normalised and scanned once, and what is found is mapped back to words and characters of the
 original text. The corpus is never shuffled.
 """
@@ -11,9 +12,9 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from tallystream.llm.corpus import read_corpus, stored
 
 WINDOW = 10
-#: Benchmark characters in one automaton, which bounds the broadcast and each task's memory.
-BLOCK_CHARS = 8_000_000
+#: Benchmark characters in one automaton, which bounds the broadcast and the memory of each Python
+#: worker: about 125 bytes a character, so 250 MB.
+BLOCK_CHARS = 2_000_000
 SPANS = "array<struct<item_id:{}, first_word:int, last_word:int, start:int, end:int>>"
 
 # Words are runs of 0-9, letters and everything outside ASCII. In UTF-8 all bytes from 0x80 on
@@ -31,6 +33,7 @@ _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _TO_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
+_UNKNOWN = "\0\0"  # stands for every word that the benchmark lacks
 _automata: dict[str, tuple] = {}
 
 
@@ -39,55 +42,54 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
 
-def _joined(parts: list[bytes]) -> str:
-    """One character per byte, which is all the automaton needs."""
-    return (b" " + b" ".join(parts) + b" ").decode("latin-1")
+def _code(number: int) -> str:
+    """Two characters for a word. The first is never one that a second can be, so only whole words match."""
+    return chr(1 + number % 256) + chr(257 + number // 256)
 
 
-def windows(text: str, size: int = WINDOW) -> set[str]:
-    """All runs of ``size`` words; a shorter text with any word is one run."""
-    found = words(text.encode())
-    return {_joined(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
+def windows(text: str, codes: dict[bytes, str], size: int = WINDOW) -> set[str]:
+    """All runs of ``size`` words; a shorter text with any word is one run. New words get their ``codes``."""
+    found = [codes.setdefault(w, _code(len(codes))) for w in words(text.encode())]
+    return {"".join(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
 
 def _automaton(patterns) -> tuple:
     """The automaton of a broadcast, built once for each Python worker."""
     if patterns.id not in _automata:
         _automata.clear()
+        codes, found = patterns.value
         built = ahocorasick.Automaton()
-        for i, (window, _) in enumerate(patterns.value):
+        for i, (window, _) in enumerate(found):
             built.add_word(window, i)
         if len(built):
             built.make_automaton()
-        _automata[patterns.id] = built, [items for _, items in patterns.value], [w.count(" ") - 1 for w, _ in patterns.value]
+        _automata[patterns.id] = built, codes, [items for _, items in found], [len(w) // 2 for w, _ in found]
     return _automata[patterns.id]
 
 
 class _Shared:
     """A broadcast value with an id that holds in every process."""
 
-    def __init__(self, spark: SparkSession, value: list):
+    def __init__(self, spark: SparkSession, value: tuple):
         self.sent = spark.sparkContext.broadcast(value)
         self.id = uuid.uuid4().hex
 
     @property
-    def value(self) -> list:
+    def value(self) -> tuple:
         return self.sent.value
 
 
 def _spans(text: str, raw: bytes, patterns) -> tuple[int, list[dict]]:
-    automaton, items, lengths = _automaton(patterns)
+    automaton, codes, items, lengths = _automaton(patterns)
     found = words(raw)
     if not found or not len(automaton):
         return len(found), []
-    scanned = _joined(found)
-    hits = list(automaton.iter(scanned))
+    hits = list(automaton.iter("".join(map(codes.get, found, repeat(_UNKNOWN)))))
     if not hits:
         return len(found), []
-    gaps = np.flatnonzero(np.frombuffer(scanned.encode("latin-1"), np.uint8) == 32)
-    last = np.searchsorted(gaps, [end for end, _ in hits]) - 1
     runs: dict = defaultdict(list)  # by item, windows that overlap or touch become one span
-    for end, (_, pattern) in zip(last.tolist(), hits, strict=True):
+    for last, pattern in hits:
+        end = last // 2
         begin = end - lengths[pattern] + 1
         for item in items[pattern]:
             if runs[item] and begin <= runs[item][-1][1] + 1:
@@ -121,12 +123,13 @@ def find_benchmark_spans(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     result = docs.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPANS.format(kind))})
     schema = result.schema
     for block in range(blocks):
+        codes: dict[bytes, str] = {}
         by_window: dict[str, set] = defaultdict(set)
         part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         for item in part.toLocalIterator():
-            for window in windows(item["text"], size):
+            for window in windows(item["text"], codes, size):
                 by_window[window].add(item["item_id"])
-        patterns = _Shared(spark, sorted((w, list(i)) for w, i in by_window.items()))
+        patterns = _Shared(spark, (codes, sorted((w, list(i)) for w, i in by_window.items())))
         result = (result if block == 0 else stored(result, "benchmark-spans")).mapInArrow(_scan(text, patterns), schema)
     return result
 

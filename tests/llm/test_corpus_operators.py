@@ -79,6 +79,36 @@ def test_benchmark_spans_map_to_the_original(spark):
     assert not found[2].spans and not found[3].spans and found[3].n_words == 0
 
 
+@pytest.mark.parametrize("block", [40, decontaminate.BLOCK_CHARS])
+def test_benchmark_hits_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", block)
+    pick = random.Random(5)
+    some = [f"w{i}" for i in range(600)] + ["字", "a1"]  # more words than one character of a code tells apart
+    items = [(i, " ".join(pick.choices(some, k=pick.choice([1, 3, 4, 12])))) for i in range(4)] + [(9, " ".join(some))]
+    texts = [(i, " ".join(pick.choices(some[:3], k=20) + item.upper().split()[pick.randrange(3) :])) for i, (_, item) in enumerate(items * 3)]
+    texts += [(50, "w1 " * 20_000 + items[3][1]), (51, None), (51, None)]
+
+    def hits(text):
+        found, hit = (text or "").lower().split(), {}
+        for key, item in items:
+            words = item.split()
+            for i in range(max(1, len(words) - 3)):
+                run = words[i : i + 4]
+                for at in range(len(found) - len(run) + 1):
+                    if found[at : at + len(run)] == run:
+                        hit.setdefault(key, set()).update(range(at, at + len(run)))
+        return hit
+
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontaminate.find_benchmark_spans(documents(spark, texts), benchmark, size=4).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        found = defaultdict(set)
+        for s in r.spans:
+            found[s.item_id].update(range(s.first_word, s.last_word + 1))
+        assert found == hits(r.text)
+
+
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     rows = [(i, t) for i, t in odd_texts() if i not in (40, None)] + [(50, "it's ＡB <|endoftext|> 12 İ K don't!!")]
