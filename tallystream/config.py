@@ -54,7 +54,8 @@ class JobConfig:
 
     ``now_ms`` is the clock written into ``updated`` and used to stamp events without a
     time; ``window_seconds`` is the arrival-batch length of the per-batch reports;
-    ``cut_ms`` splits the archive for the restart scenarios. Every field can be
+    ``cut_ms`` splits the archive for the restart scenarios; ``erased_users`` lists the users of
+    an erasure request. Every field can be
     overridden through the Spark session conf, key ``tallystream.<field>`` (for example
     ``--conf tallystream.project=my-project``).
     """
@@ -67,6 +68,7 @@ class JobConfig:
     cut_ms: int = 1773532800000  # 2026-03-15T00:00:00Z
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
     max_files_per_trigger: int = 1000
+    erased_users: str = "3,7"
 
     @property
     def target(self) -> StatsTarget:

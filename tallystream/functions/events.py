@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 WIRE_NAMES = ("userId", "eventId", "timestamp")
 EVENT_FIELDS = ("user_id", "event_type", "ts_ms")
 
+# Compact bodies as publishers mostly write them; every text of this form is a valid event.
+_PLAIN = r'^\{"userId":(?:0|[1-9][0-9]{0,8}),"eventId":"[A-Za-z0-9_ -]*","timestamp":(?:0|[1-9][0-9]{0,17})\}\z'
+
 _JSON_INTEGER = "BIGINT"
 _JSON_NULL = "VOID"
 _JSON_STRING = "STRING"
@@ -36,17 +39,25 @@ def parse_body(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
 
 
+def is_plain_event(payload: Column) -> Column:
+    """True for most valid bodies and for no other text, at a fraction of the cost of a parse."""
+    return F.coalesce(payload.rlike(_PLAIN), F.lit(False))
+
+
 def _get(body: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(body, f"$[0]{path}", type_)
 
 
-def body_fields(body: Column, payload: Column) -> dict[str, Column]:
+def body_fields(body: Column, payload: Column, repair: bool = False) -> dict[str, Column]:
     """Typed fields and validity of a parsed body.
 
     ``body`` is the column produced by :func:`parse_body` (materialize it as its own column
     first so the text is parsed once); ``payload`` is the decoded text. Returns columns
     ``user_id`` INT, ``event_type`` STRING, ``ts_ms`` BIGINT (null when absent or null),
     ``valid`` BOOLEAN and ``reason`` STRING (null exactly for valid bodies).
+
+    With ``repair`` a ``userId`` that is a string of digits counts as that number, and a
+    ``timestamp`` that is not an integer as absent.
     """
     user_v = _get(body, ".userId")
     event_v = _get(body, ".eventId")
@@ -55,6 +66,14 @@ def body_fields(body: Column, payload: Column) -> dict[str, Column]:
     event_t = F.schema_of_variant(event_v)
     ts_t = F.schema_of_variant(ts_v)
     user_id = _get(body, ".userId", "int")
+    ts_ms = _get(body, ".timestamp", "bigint")
+    user_ok = user_t == _JSON_INTEGER
+    ts_ok = ts_v.isNull() | ts_t.isin(_JSON_INTEGER, _JSON_NULL)
+    if repair:
+        user_ok |= (user_t == _JSON_STRING) & _get(body, ".userId", "string").rlike(r"^[0-9]+\z")
+        # An integer too large for 64 bits is one nevertheless, and no other type shows so many digits.
+        ts_ok |= ts_t.isin(_JSON_STRING, "BOOLEAN") | ~F.coalesce(_get(body, ".timestamp", "string").rlike(r"^-?[0-9]{19,}$"), F.lit(False))
+        ts_ms = F.when(ts_t == _JSON_INTEGER, ts_ms)
     ends_with_brace = payload.rlike(r"\}[ \t\r\n]*$")
     single = F.coalesce(F.try_variant_get(body, "$[1]", "string") == _END, F.lit(False))
 
@@ -62,11 +81,11 @@ def body_fields(body: Column, payload: Column) -> dict[str, Column]:
         body.isNotNull()
         & single
         & ends_with_brace
-        & (user_t == _JSON_INTEGER)
+        & user_ok
         & user_id.isNotNull()
         & event_v.isNotNull()
         & event_t.isin(_JSON_STRING, _JSON_NULL)
-        & (ts_v.isNull() | ts_t.isin(_JSON_INTEGER, _JSON_NULL))
+        & ts_ok
     )
     top_t = F.schema_of_variant(_get(body, ""))
     why = (
@@ -83,7 +102,7 @@ def body_fields(body: Column, payload: Column) -> dict[str, Column]:
     return {
         "user_id": user_id,
         "event_type": _get(body, ".eventId", "string"),
-        "ts_ms": _get(body, ".timestamp", "bigint"),
+        "ts_ms": ts_ms,
         "valid": F.coalesce(valid, F.lit(False)),
         "reason": F.when(~F.coalesce(valid, F.lit(False)), why),
     }

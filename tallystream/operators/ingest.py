@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions import decode_payload, is_base64, stamp_time
-from tallystream.functions.events import body_fields, parse_body
+from tallystream.functions.events import body_fields, is_plain_event, parse_body
 
 EVENT_COLUMNS = ["message_id", "ack_id", "publish_time", "user_id", "event_type", "ts_ms"]
 QUARANTINE_COLUMNS = ["message_id", "ack_id", "publish_time", "payload", "reason"]
@@ -30,15 +30,16 @@ def decode_payloads(messages: DataFrame, data: str = "data", out: str = "payload
     return messages.where(F.col(data).isNotNull()).withColumn(out, decode_payload(F.col(data)))
 
 
-def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
+def parse_payloads(df: DataFrame, payload: str = "payload", repair: bool = False) -> DataFrame:
     """Add ``user_id``, ``event_type``, ``ts_ms``, ``valid`` and ``reason`` from ``payload``.
 
     The body is parsed once, in a projection, and the fields come out of a one-row
     generator (``inline``) over that parse. A filter on the fields cannot be pushed below
     a generator, so the optimizer cannot copy the parse into each predicate that reads it.
+    ``repair`` accepts some bad bodies (see :func:`~tallystream.functions.events.body_fields`).
     """
     parsed = df.withColumn("_body", parse_body(F.col(payload)))
-    fields = body_fields(F.col("_body"), F.col(payload))
+    fields = body_fields(F.col("_body"), F.col(payload), repair)
     keep = [c for c in df.columns if c not in fields]
     one_row = F.inline(F.array(F.struct(*[col.alias(name) for name, col in fields.items()])))
     return parsed.select(*keep, one_row)
@@ -82,8 +83,11 @@ def valid_events(
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
-    """Envelopes whose data decodes but whose body is not a valid event, with a reason."""
-    return _decodable(messages).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+    """Envelopes whose data decodes but whose body is not a valid event, with a reason.
+
+    Most valid bodies are told by their form, so only the others are parsed.
+    """
+    return _decodable(messages.where(~is_plain_event(decode_payload(F.col("data"))))).where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
 def checked_messages(messages: DataFrame, keep: list[str] = EVENT_COLUMNS) -> DataFrame:

@@ -6,17 +6,21 @@ Every run gets a fresh checkpoint and output folder under the session's shared f
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.config import JobConfig, new_run_dir
-from tallystream.schemas import MESSAGES
-from tallystream.operators import ingest, publish, stats
+from tallystream.schemas import KEY, MESSAGES, QUARANTINE
+from tallystream.operators import ingest, publish, repair, stats
+from tallystream.operators.history import DAY_MS
 from tallystream.plans.batch import publish_to
-from tallystream.sources.chunked import FolderStore
-from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams
+from tallystream.sources.chunked import write_in_chunks
+from tallystream.sources.entity_store import EntityStore, read_entities
+from tallystream.sources.messages import MESSAGE_COLUMNS, as_messages, read_messages, union_streams, write_messages
 from tallystream.sources.stats_store import current_stats, read_change_log, read_stats, write_stats_partitioned
-from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, stream_table
+from tallystream.sources.tables import narrow_source, read_parquet_or_empty, read_table, spread_if_narrow, stream_table
 from tallystream.streaming import counter, visits
 from tallystream.streaming.streams import (
     heartbeat_by_arrival,
@@ -96,16 +100,35 @@ def count_typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_counter_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming counter writing each micro-batch's changed totals into a keyed store, here a
-    folder that starts with the stored table; returns the store's content."""
+    """The streaming counter over a keyed store that starts with the stored table: each micro-batch
+    fetches its users' entities, or creates them, and writes them back. Returns the store's content."""
     cfg = JobConfig.from_session(spark)
     run_dir = new_run_dir(spark, "counter-store")
-    write_stats_partitioned(read_table(spark, data_dir, "user_stats"), f"{run_dir}/entities")
-    store = FolderStore(f"{run_dir}/commits")
+    store = EntityStore(f"{run_dir}/entities")
+    stored = spread_if_narrow(read_table(spark, data_dir, "user_stats"))
+    write_in_chunks(stored, store, order_by=KEY).agg(F.sum("row_count")).collect()
     _run_counter(
         spark, _messages_stream(spark, data_dir, cfg), cfg, run_dir, store=store.batch, quarantine=f"{run_dir}/quarantine"
     )
-    return current_stats(read_stats(spark, f"{run_dir}/entities"), read_change_log(spark, store.root))
+    return read_entities(spark, store.root)
+
+
+def recount_repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the queued messages, repair quarantined ones whose user is still clear, and let the
+    counter go on with those from its checkpoint, a day later; returns the stats table after that."""
+    cfg = JobConfig.from_session(spark)
+    run_dir = new_run_dir(spark, "recount")
+    again, aside = f"{run_dir}/sent-again", f"{run_dir}/quarantine"
+    write_messages(spark.createDataFrame([], MESSAGES), again)  # a stream needs its folder
+
+    def count(now_ms: int) -> counter.CounterRun:
+        both = union_streams(_messages_stream(spark, data_dir, cfg), read_messages(spark, again, stream=True))
+        return _run_counter(spark, both, replace(cfg, now_ms=now_ms), run_dir, quarantine=aside)
+
+    count(cfg.now_ms)
+    left = repair.resend_repaired(read_parquet_or_empty(spark, aside, QUARANTINE), again)
+    left.write.parquet(f"{run_dir}/still-quarantined")
+    return _compacted(spark, data_dir, count(cfg.now_ms + DAY_MS).change_log)
 
 
 def seed_counter_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
