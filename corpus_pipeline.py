@@ -3,13 +3,18 @@
 Each stage takes (spark, docs, folder) and returns what the next one works on. All but the
 last keep the columns of ``documents``. Stages are joined by tables in the cluster's shared
 folder, so a lost executor costs no more than the stage at hand.
+
+Null and empty texts count as clean documents; of several such rows one is left, as of other
+equal texts. Further columns pass through unchanged, whatever their names. Without documents
+there are no sequences.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.corpus import read_corpus, stored
@@ -20,15 +25,26 @@ from tallystream.llm.packing import pack_sequences
 from tallystream.llm.toxicity import labelled_for_toxicity, score_toxicity
 
 
+def _chosen(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column | str) -> DataFrame:
+    """The rows of ``docs`` that meet a condition on what ``operator`` adds to them, with no column changed.
+
+    Columns that the operators do not read are set aside under other names, since one may be
+    named like a column that is added.
+    """
+    aside = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    rows = operator(docs.withColumnsRenamed(aside)).where(condition)
+    return rows.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic. The folder's labels teach the scores."""
     labelled = labelled_for_toxicity(spark, folder, docs)
-    return score_toxicity(docs, labelled).where("score < 0.5").select(*docs.columns)
+    return _chosen(docs, lambda d: score_toxicity(d, labelled), "score < 0.5")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return group_equal_texts(docs).where("kept").select(*docs.columns)
+    return _chosen(docs, group_equal_texts, "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +56,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = find_benchmark_spans(docs, read_corpus(spark, folder, "benchmark"))
-    return found.where(F.size("spans") == 0).select(*docs.columns)
+    benchmark = read_corpus(spark, folder, "benchmark")
+    return _chosen(docs, lambda d: find_benchmark_spans(d, benchmark), F.size("spans") == 0)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
