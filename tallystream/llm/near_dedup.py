@@ -195,14 +195,12 @@ def components(links: DataFrame) -> DataFrame:
 
 def _sketches(docs: DataFrame) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                words, edges = word_numbers(part.column("text"))
-                keys = [sketch(words[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-                offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                column = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("node"), column], ["id", "node", "keys"])
+        for batch in slices(batches):
+            words, edges = word_numbers(batch.column("text"))
+            keys = [sketch(words[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            column = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("node"), column], ["id", "node", "keys"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(compute, f"id {kind}, node binary, keys array<long>")

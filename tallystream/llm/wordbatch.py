@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SLICE_BYTES = 4 << 20
+
 
 @dataclass
 class Words:
@@ -26,11 +28,22 @@ class Words:
         return np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, which bounds the memory that their words take."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds the memory that their words take.
+
+    A batch has at most ``rows`` rows and ``most`` bytes of text, or one row with more.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        sizes = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(sizes), 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + most, side="right"))))
+            yield batch.slice(at, end - at)
+            at = end
 
 
 def split_words(texts: pa.Array) -> Words:
