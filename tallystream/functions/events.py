@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 WIRE_NAMES = ("userId", "eventId", "timestamp")
 EVENT_FIELDS = ("user_id", "event_type", "ts_ms")
 
-# Compact bodies as publishers mostly write them; every text of this form is a valid event.
-_PLAIN = r'^\{"userId":(?:0|[1-9][0-9]{0,8}),"eventId":"[A-Za-z0-9_ -]*","timestamp":(?:0|[1-9][0-9]{0,17})\}\z'
-
 _JSON_INTEGER = "BIGINT"
 _JSON_NULL = "VOID"
 _JSON_STRING = "STRING"
@@ -39,11 +36,6 @@ def parse_body(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
 
 
-def is_plain_event(payload: Column) -> Column:
-    """True for most valid bodies and for no other text, at a fraction of the cost of a parse."""
-    return F.coalesce(payload.rlike(_PLAIN), F.lit(False))
-
-
 def _get(body: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(body, f"$[0]{path}", type_)
 
