@@ -60,6 +60,29 @@ def test_shingle_join(spark):
     assert len({c for *_, c in want}) < len(texts) - 40
 
 
+def test_shingle_join_of_a_large_group(spark, monkeypatch):
+    # Its texts are parted in few steps, and no table of documents passes through the driver.
+    pick = random.Random(8)
+    base = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(150)]
+    texts = [list(base) for _ in range(400)]
+    for text in texts[1:]:
+        for _ in range(pick.randrange(1, 7)):
+            text[pick.randrange(150)] = "".join(pick.choices("ijklmnop", k=5))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    steps, plans, store = [], [], ngram_join.stored
+
+    def noted(df, job):
+        steps.append(job)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, job)
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    got = ngram_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == joined_by_brute_force(rows)
+    assert 1 < steps.count("decided-pairs") <= 5
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_shingle_join_of_nothing(spark):
     assert ngram_join.join_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
