@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.corpus import read_corpus
+from tallystream.llm.wordbatch import slices
 
 END_TOKEN = 1
 POOL = 512  # pieces a task chooses from
 CACHED_WORDS = 1_000_000
+LEARNT_WORDS = 10_000  # at once, since ids take many times their memory until they are in an array
 
 # A word of Latin letters, then ASCII signs. Both parts are tokenised independently.
 _SIMPLE = r"^(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-/:-@\[-`{-~]*)$"
@@ -61,14 +63,15 @@ class WordTokenizer:
 
     def clear(self) -> None:
         self.words = pa.array([], pa.string())
-        self.starts, self.counts, self.ids = (np.zeros(0, np.int64) for _ in range(3))
+        self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _pieces(self, parts: pa.Array) -> dict[str, list[int]]:
         """Ids of lower-case runs that are one piece each for the vocabulary's merges."""
         model, letters = self.full.model, self.letters
         return {p: [t.id for t in model.tokenize(p.encode().decode("latin-1").translate(letters))] for p in parts.unique().to_pylist()}
 
-    def _learn(self, new: pa.Array) -> None:
+    def _tokenized(self, new: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The ``new`` words in another order, how many ids each has, and all ids one after the other."""
         parts = pc.extract_regex(new, _SIMPLE)
         simple = pc.is_valid(parts)
         known = parts.filter(simple)
@@ -78,11 +81,16 @@ class WordTokenizer:
         ids = [a[x] + b[y] for x, y in zip(word.to_pylist(), signs.to_pylist(), strict=True)]
         rest = new.filter(pc.invert(simple))
         ids += [e.ids for e in self.full.encode_batch_fast(rest.to_pylist(), add_special_tokens=False)]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int64, counts.sum())])
-        self.words = pa.concat_arrays([self.words, new.filter(simple), rest])
+        counts = np.fromiter(map(len, ids), np.int32, len(ids))
+        return pa.concat_arrays([new.filter(simple), rest]), counts, np.fromiter((i for x in ids for i in x), np.uint32, counts.sum())
+
+    def _learn(self, new: pa.Array) -> None:
+        found = [self._tokenized(new.slice(at, LEARNT_WORDS)) for at in range(0, len(new), LEARNT_WORDS)]
+        words, counts, ids = zip(*found, strict=True) if found else ((), (), ())
+        self.words = pa.concat_arrays([self.words, *words])
+        self.counts = np.concatenate([self.counts, *counts])
+        self.ids = np.concatenate([self.ids, *ids])
+        self.starts = np.cumsum(self.counts, dtype=np.int64) - self.counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and how many each text has. Null has none."""
@@ -232,16 +240,14 @@ def pack_sequences(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         key_type = None
-        for batch in batches:
+        for batch in slices(batches):
             key_type = batch.schema.field("id").type
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                ids, counts = _tokenizer(tokenizer).encode(part.column("text"))
-                ends = np.cumsum(counts)
-                keys, leads = part.column("id").to_pylist(), part.column("lead").to_pylist()
-                for key, lead, end, n in zip(keys, leads, ends.tolist(), counts.tolist(), strict=True):
-                    packer.add(Piece(key, 0, np.append(ids[end - n : end], np.uint32(END_TOKEN)), n + 1, lead))
-                yield table(packer, key_type)
+            ids, counts = _tokenizer(tokenizer).encode(batch.column("text"))
+            ends = np.cumsum(counts)
+            keys, leads = batch.column("id").to_pylist(), batch.column("lead").to_pylist()
+            for key, lead, end, n in zip(keys, leads, ends.tolist(), counts.tolist(), strict=True):
+                packer.add(Piece(key, 0, np.append(ids[end - n : end], np.uint32(END_TOKEN)), n + 1, lead))
+            yield table(packer, key_type)
         packer.pack()
         if packer.done:
             yield table(packer, key_type)

@@ -200,7 +200,8 @@ def learn_words(rows: DataFrame, restorer, base: float) -> tuple[np.ndarray, np.
             weight, toxic = batch.column("weight").to_numpy(), batch.column("label").to_numpy()
             keys, local = np.unique(np.concatenate(_features(words.distinct)), return_inverse=True)
             text, size = words.text_of, max(1, len(keys))
-            held = np.unique(np.concatenate([text * size + f[words.codes] for f in np.split(local, 1 + len(PREFIXES))]))
+            held = [np.unique(text * size + f[words.codes]) for f in np.split(local, 1 + len(PREFIXES))]
+            held = np.unique(np.concatenate(held))
             key, row = held % size, held // size
             n, bad = np.bincount(key, weight[row], len(keys)), np.bincount(key, (weight * toxic)[row], len(keys))
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), pa.array(bad)], ["key", "n", "bad"])

@@ -6,6 +6,7 @@ All texts, personal data and secrets here are made up for the tests.
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from dataclasses import replace
@@ -319,3 +320,18 @@ def test_pipeline_keeps_whole_documents(spark):
     for i, found in parts.items():
         ids = np.array(tokenizer.encode(texts[i], add_special_tokens=False).ids + [1], "<u4").tobytes()
         assert zlib.crc32(b"".join(p.ids for p in sorted(found, key=lambda p: p.start))) == zlib.crc32(ids)
+
+
+def test_learning_many_words_at_once_takes_little_memory():
+    words = [f"{chr(97 + i % 26)}{i:x}q" for i in range(60_000)]
+    tokenizer = packing.WordTokenizer(VOCABULARY)
+    tracemalloc.start()
+    try:
+        ids, counts = tokenizer.encode(pa.array([" ".join(words), None, words[-1]]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = Tokenizer.from_file(VOCABULARY).encode(" ".join(words), add_special_tokens=False).ids
+    assert ids[: counts[0]].tolist() == expected
+    assert counts[1] == 0 and ids[counts[0] :].tolist() == expected[-counts[2] :]
+    assert peak < 300 * len(words)
